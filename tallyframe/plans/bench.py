@@ -101,3 +101,15 @@ def random_text_table(spark: SparkSession, tables_dir: str, seed: int = 0, out_d
     vocab = corpus.select(F.explode(tokens(F.col("line"), "words")).alias("word"))
     B.gen_random_text(spark, vocab, int(budget), f"{out}/work", seed).write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
+
+
+# --- reference SQL (DuckDB) of what the jobs above return ---------------------
+
+BENCH_VALIDATE_SQL = """WITH r AS (SELECT file_name, record_no, key,
+         lag(key) OVER (PARTITION BY file_name ORDER BY record_no) AS prev_key FROM bench_records),
+e AS (SELECT file_name, min(record_no) AS first_no, arg_min(key, record_no) AS first_key,
+             arg_max(key, record_no) AS last_key FROM bench_records GROUP BY file_name),
+b AS (SELECT *, lag(last_key) OVER (ORDER BY file_name) AS prev_key FROM e)
+SELECT 'within' AS kind, file_name, record_no, prev_key, key FROM r WHERE key < prev_key
+UNION ALL
+SELECT 'between' AS kind, file_name, first_no AS record_no, prev_key, first_key AS key FROM b WHERE first_key < prev_key"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import text as X
+from tallyframe.plans.logs import LOGINS_PER_USER_IP_SQL, LOGINS_PER_USER_SQL
 from tallyframe.plans.logs import logins_per_user_frame, logins_per_user_ip_frame
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import key_value, read_small_files, read_tsv, tag_by_path, write_text_gzip
@@ -79,3 +80,19 @@ def _relative(path: "F.Column", root: str) -> "F.Column":
     marker = plain + "/"
     pos = F.instr(path, marker)
     return F.when(pos > 0, F.substr(path, pos + F.lit(len(marker)))).otherwise(path)
+
+
+# --- reference SQL (DuckDB) of what the jobs above return ---------------------
+
+
+KEY_VALUE_LINES_SQL = """SELECT line_no,
+       CASE WHEN strpos(line, chr(9)) = 0 THEN line ELSE substr(line, 1, strpos(line, chr(9)) - 1) END AS key,
+       CASE WHEN strpos(line, chr(9)) = 0 THEN '' ELSE substr(line, strpos(line, chr(9)) + 1) END AS value
+FROM pair_lines WHERE kind = 'text'"""
+TAGGED_LINES_SQL = """WITH u AS (SELECT source_file AS path, line FROM activity_log
+           UNION ALL SELECT 'profiles/user_profiles.txt' AS path, line FROM user_profiles)
+SELECT path, CASE WHEN contains(path, 'logs/') THEN 'log' WHEN contains(path, 'profile') THEN 'profile' END AS tag, line
+FROM u"""
+TEXT_ROUND_TRIP_SQL = LOGINS_PER_USER_IP_SQL
+SEQUENCE_FILE_ROUND_TRIP_SQL = LOGINS_PER_USER_SQL
+FIXED_RECORD_ROUND_TRIP_SQL = "SELECT key, value FROM bench_records"

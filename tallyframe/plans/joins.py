@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import joins as J
 from tallyframe.operators import logs as L
+from tallyframe.plans.sqltext import LATEST_PROFILES, LOG_READING, VALID_PROFILES
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import read_lines, write_text
 from tallyframe.sources.tables import load_table
@@ -99,3 +100,29 @@ def multi_join_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multi_join_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each key, the rows of the last input (a < b < c) that holds it."""
     return J.multi_join_override(_inputs(spark, tables_dir), "join_key", "payload")
+
+
+# --- reference SQL (DuckDB) of what the jobs above return ---------------------
+
+
+REDUCE_SIDE_JOIN_SQL = f"""WITH {LOG_READING}, {VALID_PROFILES}
+SELECT l.log_id, p.line_no, l.user_name, l.action, l.ip, p.gender, p.province
+FROM log_reading l JOIN valid_profiles p ON l.user_name = p.user_name"""
+SEMI_REDUCED_JOIN_SQL = REDUCE_SIDE_JOIN_SQL
+MAP_SIDE_JOIN_SQL = f"""WITH {LOG_READING}, {VALID_PROFILES}, {LATEST_PROFILES}
+SELECT l.log_id, l.user_name, l.action, l.ip, p.gender, p.province
+FROM log_reading l JOIN latest_profiles p ON l.user_name = p.user_name"""
+PROVINCE_ACTIVITY_SQL = f"""WITH m AS ({MAP_SIDE_JOIN_SQL})
+SELECT province, count(*)::BIGINT AS cnt FROM m GROUP BY province"""
+PROVINCE_ACTIVITY_WITH_PROFILE_LINES_SQL = f"""WITH m AS ({MAP_SIDE_JOIN_SQL}), {VALID_PROFILES}
+SELECT province, count(*)::BIGINT AS cnt
+FROM (SELECT province FROM m UNION ALL SELECT province FROM valid_profiles) GROUP BY province"""
+SEMI_JOIN_LOGS_SQL = f"""WITH {LOG_READING}, {VALID_PROFILES}
+SELECT log_id, user_name, action, ip FROM log_reading
+WHERE user_name IN (SELECT user_name FROM valid_profiles)"""
+MULTI_JOIN_INNER_SQL = """SELECT a.join_key, a.payload AS a_payload, b.payload AS b_payload, c.payload AS c_payload
+FROM (SELECT * FROM join_inputs WHERE input_name = 'a') a
+JOIN (SELECT * FROM join_inputs WHERE input_name = 'b') b ON a.join_key = b.join_key
+JOIN (SELECT * FROM join_inputs WHERE input_name = 'c') c ON a.join_key = c.join_key"""
+MULTI_JOIN_OVERRIDE_SQL = """WITH w AS (SELECT join_key, max(input_name) AS input_name FROM join_inputs GROUP BY join_key)
+SELECT j.join_key, j.input_name, j.payload FROM join_inputs j JOIN w USING (join_key, input_name)"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import logs as L
 from tallyframe.operators.ranking import top_groups_per_group, top_per_group
 from tallyframe.operators.text import approx_distinct_by
+from tallyframe.plans.sqltext import LATEST_PROFILES, LOG_READING, VALID_PROFILES
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import read_tsv, write_text
 from tallyframe.sources.ordered import total_sort
@@ -182,3 +183,63 @@ def salted_user_activity_counts(
     log = L.log_reading(activity(spark, tables_dir), columns=["user_name"])
     partial = L.salted_count(log, "user_name", HOT_USERS if hot_users is None else hot_users, buckets, ["log_id"])
     return L.merge_counts(partial, key="user_name")
+
+
+# --- reference SQL (DuckDB) of what the jobs above return ---------------------
+
+
+PARSE_ACTIVITY_LOG_SQL = f"WITH {LOG_READING} SELECT * FROM log_reading"
+DISTINCT_USERS_SQL = f"WITH {LOG_READING} SELECT DISTINCT user_name FROM log_reading"
+LOGINS_PER_USER_SQL = f"""WITH {LOG_READING}
+SELECT user_name, count(*)::BIGINT AS cnt FROM log_reading WHERE action = 'login' GROUP BY user_name"""
+USERS_BY_LOGINS_SQL = f"""WITH {LOG_READING}, c AS (
+  SELECT user_name, count(*)::BIGINT AS cnt FROM log_reading WHERE action = 'login' GROUP BY user_name)
+SELECT row_number() OVER (ORDER BY cnt DESC, user_name)::BIGINT AS position, user_name, cnt FROM c"""
+LOGINS_PER_USER_IP_SQL = f"""WITH {LOG_READING}
+SELECT user_name, ip, count(*)::BIGINT AS cnt FROM log_reading WHERE action = 'login' GROUP BY user_name, ip"""
+_IP_COUNTS = """SELECT ip, count(*) FILTER (WHERE action = 'login')::BIGINT AS logins,
+       count(*) FILTER (WHERE action = 'new_tweet')::BIGINT AS tweets
+FROM log_reading GROUP BY ip"""
+IP_LOGIN_TWEET_COUNTS_SQL = f"WITH {LOG_READING} {_IP_COUNTS}"
+ACTIVE_IP_LOGIN_TWEET_COUNTS_SQL = f"""WITH {LOG_READING}
+SELECT ip, count(*) FILTER (WHERE action = 'login')::BIGINT AS logins,
+       count(*) FILTER (WHERE action = 'new_tweet')::BIGINT AS tweets
+FROM log_reading WHERE user_name <> '' AND action IN ('login', 'new_tweet') GROUP BY ip"""
+IP_ACTIVITY_ORDER_SQL = f"""WITH {LOG_READING}, c AS ({_IP_COUNTS})
+SELECT row_number() OVER (ORDER BY logins, tweets, ip)::BIGINT AS position, ip, logins, tweets FROM c"""
+
+
+def _ranked_ips_sql(order: str) -> str:
+    return f"""WITH {LOG_READING}, c AS (
+  SELECT user_name, ip, count(*)::BIGINT AS cnt FROM log_reading WHERE action = 'login' GROUP BY user_name, ip),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY user_name ORDER BY cnt {order})::INT AS rnk FROM c)
+SELECT user_name, ip, cnt, rnk FROM r WHERE rnk <= 3"""
+
+
+TOP_IPS_PER_USER_SQL = _ranked_ips_sql("DESC")
+BOTTOM_IPS_PER_USER_SQL = _ranked_ips_sql("ASC")
+TOP_IP_GROUPS_PER_USER_SQL = f"""WITH r AS ({TOP_IPS_PER_USER_SQL})
+SELECT user_name, cnt, rnk, list(ip ORDER BY ip) AS ips FROM r GROUP BY user_name, cnt, rnk"""
+HOT_USER_DETECTION_SQL = f"""WITH {LOG_READING}, c AS (SELECT user_name, count(*) AS n FROM log_reading GROUP BY user_name)
+SELECT user_name, n / (SELECT count(*) FROM log_reading) AS share_estimate FROM c
+WHERE n / (SELECT count(*) FROM log_reading) >= 0.01"""
+LATEST_USER_PROFILES_SQL = f"WITH {VALID_PROFILES}, {LATEST_PROFILES} SELECT user_name, gender, province, line_no FROM latest_profiles"
+PROFILE_CONFLICTS_SQL = f"""WITH {VALID_PROFILES}
+SELECT user_name, count(*)::BIGINT AS lines, list(DISTINCT province ORDER BY province) AS provinces,
+       arg_max(province, line_no) AS latest_province
+FROM valid_profiles GROUP BY user_name HAVING count(DISTINCT (gender, province)) >= 2"""
+USER_ACTIVITY_REPORT_SQL = f"""WITH {LOG_READING}, {VALID_PROFILES}, {LATEST_PROFILES}
+SELECT l.user_name,
+       count(*) FILTER (WHERE action = 'login')::BIGINT AS logins,
+       count(*) FILTER (WHERE action = 'new_tweet')::BIGINT AS tweets,
+       count(*) FILTER (WHERE action NOT IN ('login', 'new_tweet'))::BIGINT AS other_actions,
+       count(DISTINCT ip)::BIGINT AS distinct_ips,
+       min(received_at) AS first_received, max(received_at) AS last_received,
+       any_value(p.province) AS province
+FROM log_reading l LEFT JOIN latest_profiles p ON l.user_name = p.user_name
+GROUP BY l.user_name"""
+LATE_ACTIVITY_LINES_SQL = """SELECT DISTINCT log_id, source_file, logged_at, received_at,
+       ((epoch_us(received_at) - epoch_us(logged_at)) // 1000000)::BIGINT AS delay_seconds
+FROM activity_log
+WHERE logged_at IS NOT NULL AND epoch_us(received_at) - epoch_us(logged_at) > 7200000000"""
+SALTED_USER_ACTIVITY_COUNTS_SQL = f"WITH {LOG_READING} SELECT user_name, count(*)::BIGINT AS cnt FROM log_reading GROUP BY user_name"

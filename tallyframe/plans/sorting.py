@@ -51,3 +51,22 @@ def split_points(spark: SparkSession, tables_dir: str, n: int = 16, sample_size:
     """Equal-depth key boundaries of the benchmark records from a bounded key sample."""
     records = load_table(spark, tables_dir, "bench_records")
     return choose_split_points(records, "key", n, sample_size, seed_cols=["file_name", "record_no"])
+
+
+# --- reference SQL (DuckDB) of what the jobs above return ---------------------
+
+SECONDARY_SORT_TEXT_PAIRS_SQL = """WITH p AS (
+  SELECT CASE WHEN strpos(line, chr(9)) = 0 THEN line ELSE substr(line, 1, strpos(line, chr(9)) - 1) END AS first,
+         substr(line, strpos(line, chr(9)) + 1) AS rest
+  FROM pair_lines WHERE kind = 'text' AND strpos(line, chr(9)) > 0),
+q AS (SELECT first, TRY_CAST(rest AS INTEGER) AS second FROM p WHERE regexp_full_match(rest, '[+-]?[0-9]+'))
+SELECT first, row_number() OVER (PARTITION BY first ORDER BY second)::BIGINT AS pos, second FROM q WHERE second IS NOT NULL"""
+SECONDARY_SORT_INT_PAIRS_SQL = """WITH t AS (SELECT regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t FROM pair_lines WHERE kind = 'int'),
+p AS (SELECT CASE WHEN regexp_full_match(t[1], '[+-]?[0-9]+') THEN TRY_CAST(t[1] AS INTEGER) END AS first,
+             CASE WHEN len(t) < 2 THEN 0 WHEN regexp_full_match(t[2], '[+-]?[0-9]+') THEN TRY_CAST(t[2] AS INTEGER) END AS second
+      FROM t WHERE len(t) > 0)
+SELECT first, row_number() OVER (PARTITION BY first ORDER BY second)::BIGINT AS pos, second
+FROM p WHERE first IS NOT NULL AND second IS NOT NULL"""
+SPLIT_POINTS_SQL = """WITH s AS (SELECT key, (row_number() OVER (ORDER BY key) - 1) AS i, count(*) OVER () AS m FROM bench_records),
+w AS (SELECT range::INT AS idx FROM range(1, 16))
+SELECT w.idx, s.key FROM w JOIN s ON s.i = (w.idx * 2 * s.m + 16) // 32"""

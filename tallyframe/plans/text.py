@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import logs as L
 from tallyframe.operators import text as X
 from tallyframe.operators.ranking import top_items_folded
+from tallyframe.plans.sqltext import INDEX, NONWS_RUN, SPACE, SPACE_TAB, runs_sql, split_sql, word_count_sql
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import read_lines, read_tsv, write_text, write_text_gzip
 from tallyframe.sources.ordered import total_sort
@@ -186,3 +187,58 @@ def merge_partial_counts(spark: SparkSession, paths) -> DataFrame:
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose whole text repeats a document with a smaller name."""
     return X.duplicate_documents(corpus(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB) of what the jobs above return ---------------------
+
+WORD_COUNT_SQL = word_count_sql(runs_sql("line"))
+WORD_COUNT_SPLIT_SQL = word_count_sql(split_sql("line"))
+WORD_COUNT_SPACE_SQL = word_count_sql(split_sql("line", SPACE))
+TOKENIZE_LINES_SQL = f"""SELECT doc_name, line_no, t.i::INT AS token_no, t.token
+FROM (SELECT doc_name, line_no, {split_sql('line')} AS toks FROM corpus_lines),
+     LATERAL (SELECT generate_subscripts(toks, 1) AS i, unnest(toks) AS token) t"""
+_LENGTHS = f"(SELECT length(w) AS length FROM (SELECT unnest({runs_sql('line')}) AS w FROM corpus_lines))"
+WORD_LENGTH_MEAN_SQL = f"""SELECT count(*)::BIGINT AS n, coalesce(sum(length), 0)::BIGINT AS total_len,
+       (sum(length) / count(*))::DOUBLE AS mean FROM {_LENGTHS}"""
+WORD_LENGTH_HISTOGRAM_SQL = f"SELECT length::INT AS length, count(*)::BIGINT AS cnt FROM {_LENGTHS} GROUP BY 1"
+WORD_LENGTH_MEDIAN_SQL = f"SELECT quantile_disc(length, 0.5)::BIGINT AS median FROM {_LENGTHS}"
+WORD_LENGTH_STDDEV_SQL = f"""SELECT count(*)::BIGINT AS n, coalesce(sum(length), 0)::BIGINT AS total_len,
+       coalesce(sum(length * length), 0)::BIGINT AS total_sq, stddev_pop(length)::DOUBLE AS stddev FROM {_LENGTHS}"""
+EXTRACT_MATCHES_SQL = f"""SELECT doc_name, line_no, t.i::INT AS match_no, t.match
+FROM (SELECT doc_name, line_no, regexp_extract_all(line, '{GREP_PATTERN}') AS ms FROM corpus_lines),
+     LATERAL (SELECT generate_subscripts(ms, 1) AS i, unnest(ms) AS match) t"""
+GREP_COUNT_SQL = f"""WITH c AS (SELECT match, count(*)::BIGINT AS cnt
+  FROM (SELECT unnest(regexp_extract_all(line, '{GREP_PATTERN}')) AS match FROM corpus_lines) GROUP BY match)
+SELECT row_number() OVER (ORDER BY cnt DESC, match)::BIGINT AS position, match, cnt FROM c"""
+
+
+def _top_words_sql(order: str) -> str:
+    return f"""WITH c AS ({word_count_sql(runs_sql('line', NONWS_RUN))}),
+v AS (SELECT DISTINCT cnt FROM c ORDER BY cnt {order} LIMIT 3),
+r AS (SELECT cnt, row_number() OVER (ORDER BY cnt {order})::INT AS rnk FROM v)
+SELECT r.rnk, r.cnt, list(c.word ORDER BY c.word) AS words FROM c JOIN r USING (cnt) GROUP BY r.rnk, r.cnt"""
+
+
+TOP_WORDS_SQL = _top_words_sql("DESC")
+BOTTOM_WORDS_SQL = _top_words_sql("ASC")
+INVERTED_INDEX_SQL = f"""WITH p AS (SELECT word, doc_name AS doc, count(*)::BIGINT AS cnt
+  FROM (SELECT doc_name, unnest({split_sql('line', INDEX)}) AS word FROM corpus_lines) GROUP BY word, doc_name)
+SELECT word, list({{'doc': doc, 'cnt': cnt}} ORDER BY doc) AS postings FROM p GROUP BY word"""
+WORD_FREQUENCY_SUMMARY_SQL = f"""WITH c AS ({word_count_sql(split_sql('line', SPACE_TAB))})
+SELECT count(*)::BIGINT AS n_unique, min(cnt)::BIGINT AS min,
+       (SELECT cnt FROM c ORDER BY cnt LIMIT 1 OFFSET (SELECT count(*) // 2 FROM c))::BIGINT AS median,
+       max(cnt)::BIGINT AS max, avg(cnt)::DOUBLE AS mean, stddev_pop(cnt)::DOUBLE AS stddev FROM c"""
+AGGREGATE_WORD_COUNT_SQL = WORD_COUNT_SQL
+SALTED_WORD_COUNT_SQL = WORD_COUNT_SPLIT_SQL
+WORD_COUNT_SEQUENCE_FILE_SQL = WORD_COUNT_SPLIT_SQL
+MERGE_PARTIAL_COUNTS_SQL = WORD_COUNT_SPLIT_SQL
+MULTI_FILE_WORD_COUNT_SQL = WORD_COUNT_SQL
+DUPLICATE_DOCUMENTS_SQL = """WITH d AS (SELECT doc_name, string_agg(line_no::VARCHAR || ':' || line, chr(10) ORDER BY line_no) AS body,
+                  count(*) AS n FROM corpus_lines GROUP BY doc_name),
+g AS (SELECT doc_name, min(doc_name) OVER (PARTITION BY body, n) AS original,
+             count(*) OVER (PARTITION BY body, n) AS copies FROM d)
+SELECT doc_name, original, copies::BIGINT AS copies FROM g WHERE doc_name <> original"""
+FILE_LINE_OFFSETS_SQL = """SELECT doc_name, line_no, regexp_extract(doc_name, '([^/]*)$', 1) AS file,
+       coalesce(sum(strlen(line) + 1) OVER (PARTITION BY doc_name ORDER BY line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS offset, line
+FROM corpus_lines"""
