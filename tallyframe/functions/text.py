@@ -64,17 +64,32 @@ def delimiter_split(line: Column | str, delimiters: str) -> Column:
     ``[""]`` and ``"   "`` gives ``[]``.
     """
     line = _as_col(line)
-    cls = char_class(delimiters)
-    # \z is the absolute end of input; $ would also match before a final
-    # line terminator and strip the wrong characters.
-    stripped = F.regexp_replace(line, cls + "+\\z", "")
-    return (
-        F.when(line == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, cls, -1))
+    stripped = F.rtrim(line, F.lit(delimiters))
+    return F.when(stripped == "", F.when(line == "", F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))).otherwise(
+        F.split(stripped, char_class(delimiters), -1)
     )
 
 
+def leading_fields(line: Column | str, k: int, delimiters: str | None = None) -> Column:
+    """The first pieces of ``delimiter_split(line)``, at most ``k + 1`` of them.
+
+    Pieces ``0 .. k-1`` are exact; piece ``k``, when present, is the rest of
+    the line and means there are more than ``k`` pieces.  The regular
+    expression stops after the ``k``-th delimiter, so a long line costs no
+    more than its first fields.
+    """
+    delimiters = WHITESPACE if delimiters is None else delimiters
+    line = _as_col(line)
+    return F.split(F.rtrim(line, F.lit(delimiters)), char_class(delimiters), k + 1)
+
+
+def has_fields(line: Column | str, k: int, delimiters: str | None = None) -> Column:
+    """True when ``delimiter_split(line)`` has at least ``k`` pieces, without splitting the whole line."""
+    if k <= 1:
+        return F.lit(True) if k <= 0 else (_as_col(line) == "") | (F.rtrim(_as_col(line), F.lit(delimiters or WHITESPACE)) != "")
+    return F.size(leading_fields(line, k - 1, delimiters)) >= k
+
+
 def token_runs(line: Column | str, delimiters: str) -> Column:
     """Maximal runs of characters outside ``delimiters``; never empty."""
     return F.regexp_extract_all(_as_col(line), F.lit(char_class(delimiters, negate=True) + "+"), 0)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import field, whitespace_fields
+from tallyframe.functions.text import has_fields, leading_fields
 
 LOGIN = "login"
 NEW_TWEET = "new_tweet"
@@ -24,25 +24,33 @@ LATE_AFTER_SECONDS = 2 * 3600
 
 
 def parse_log_lines(raw: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``n_fields``, ``user_name``, ``action`` and ``ip`` parsed from ``line``.
+    """Add ``fields_ok``, ``extra_fields``, ``user_name``, ``action`` and ``ip`` parsed from ``line``.
 
-    Fields are taken exactly as written; missing fields are NULL.  No rows are
-    removed and copies are not collapsed.
+    ``fields_ok`` says the line has at least three fields and ``extra_fields``
+    more than three; the three fields are read with anchored matches (no
+    array is built), exactly as written.  No rows are removed and copies are
+    not collapsed.
     """
-    fields = whitespace_fields(F.col(line))
-    return (
-        raw.withColumn("_fields", fields)
-        .withColumn("n_fields", F.size("_fields"))
-        .withColumn("user_name", field(F.col("_fields"), 0))
-        .withColumn("action", field(F.col("_fields"), 1))
-        .withColumn("ip", field(F.col("_fields"), 2))
-        .drop("_fields")
+    pieces = leading_fields(F.col(line), 3)
+    return raw.withColumn("_pieces", pieces).select(
+        *raw.columns,
+        (F.size("_pieces") >= 3).alias("fields_ok"),
+        (F.size("_pieces") >= 4).alias("extra_fields"),
+        F.get("_pieces", 0).alias("user_name"),
+        F.get("_pieces", 1).alias("action"),
+        F.get("_pieces", 2).alias("ip"),
     )
 
 
-def drop_copies(df: DataFrame, key: str = "log_id") -> DataFrame:
-    """Keep each delivered row once.  Copies are identical, so any one may stay."""
-    return df.dropDuplicates([key])
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep each delivered row once.
+
+    Copies of a line are identical rows, so removing duplicate rows of the
+    projected columns (which include ``log_id``) keeps one row per ``log_id``;
+    it is a hash aggregate on grouping keys only, and filters on any of the
+    columns are pushed below it.
+    """
+    return df.distinct()
 
 
 def log_reading(raw: DataFrame, where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
@@ -54,19 +62,22 @@ def log_reading(raw: DataFrame, where: Column | None = None, columns: list[str]
     cols = columns or ["log_id", "user_name", "action", "ip", "logged_at", "received_at"]
     if "log_id" not in cols:
         cols = ["log_id", *cols]
-    parsed = parse_log_lines(raw).filter(F.col("n_fields") >= 3)
+    parsed = parse_log_lines(raw).filter(F.col("fields_ok"))
     if where is not None:
         parsed = parsed.filter(where)
     return drop_copies(parsed.select(*cols))
 
 
+def quarantine_reason(line: Column) -> Column:
+    """Why a line has fewer than three fields."""
+    n = F.size(leading_fields(line, 2))
+    return F.when(line == "", F.lit("empty line")).otherwise(F.concat(F.lit("fields: "), n.cast("string")))
+
+
 def quarantine_lines(raw: DataFrame) -> DataFrame:
     """Lines set aside by ``log_reading``: ``log_id, line, reason`` (one row per ``log_id``)."""
-    parsed = parse_log_lines(raw).filter(F.col("n_fields") < 3)
-    reason = F.when(F.col("line") == "", F.lit("empty line")).otherwise(
-        F.concat(F.lit("fewer than three fields: "), F.col("n_fields").cast("string"))
-    )
-    return drop_copies(parsed.select("log_id", "line", reason.alias("reason")))
+    short = raw.filter(~has_fields(F.col("line"), 3))
+    return drop_copies(short.select("log_id", "line", quarantine_reason(F.col("line")).alias("reason")))
 
 
 def filter_actions(df: DataFrame, actions: list[str] | str) -> DataFrame:
@@ -170,16 +181,16 @@ def late_lines(raw: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataF
 def log_quality_report(raw: DataFrame) -> DataFrame:
     """Per ``source_file``: rows, copies and counts of each kind of malformed or suspicious line."""
     parsed = parse_log_lines(raw)
-    n = F.col("n_fields")
+    ok = F.col("fields_ok")
     delay_us = F.unix_micros("received_at") - F.unix_micros("logged_at")
     flags = parsed.select(
         "log_id",
         "source_file",
         (F.col("line") == "").alias("empty_line"),
-        ((F.col("line") != "") & (n < 3)).alias("short_line"),
-        ((n >= 3) & (F.col("user_name") == "")).alias("empty_user"),
-        ((n >= 3) & (F.col("action") != F.lower("action"))).alias("off_case_action"),
-        (n > 3).alias("extra_fields"),
+        ((F.col("line") != "") & ~ok).alias("short_line"),
+        (ok & (F.col("user_name") == "")).alias("empty_user"),
+        (ok & (F.col("action") != F.lower("action"))).alias("off_case_action"),
+        F.col("extra_fields"),
         (F.col("logged_at").isNotNull() & (delay_us > LATE_AFTER_SECONDS * 1_000_000)).alias("late"),
         F.col("logged_at").isNull().alias("no_logged_at"),
     )
@@ -210,16 +221,12 @@ _QUALITY_FLAGS = ["empty_line", "short_line", "empty_user", "off_case_action", "
 
 def valid_profiles(profiles_raw: DataFrame) -> DataFrame:
     """Profile lines with at least three fields: ``line_no, user_name, gender, province``."""
-    fields = whitespace_fields(F.col("line"))
-    return (
-        profiles_raw.withColumn("_f", fields)
-        .filter(F.size("_f") >= 3)
-        .select(
-            "line_no",
-            field(F.col("_f"), 0).alias("user_name"),
-            field(F.col("_f"), 1).alias("gender"),
-            field(F.col("_f"), 2).alias("province"),
-        )
+    pieces = profiles_raw.withColumn("_pieces", leading_fields(F.col("line"), 3))
+    return pieces.filter(F.size("_pieces") >= 3).select(
+        "line_no",
+        F.get("_pieces", 0).alias("user_name"),
+        F.get("_pieces", 1).alias("gender"),
+        F.get("_pieces", 2).alias("province"),
     )
 
 

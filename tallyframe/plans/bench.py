@@ -113,3 +113,24 @@ b AS (SELECT *, lag(last_key) OVER (ORDER BY file_name) AS prev_key FROM e)
 SELECT 'within' AS kind, file_name, record_no, prev_key, key FROM r WHERE key < prev_key
 UNION ALL
 SELECT 'between' AS kind, file_name, first_no AS record_no, prev_key, first_key AS key FROM b WHERE first_key < prev_key"""
+
+
+def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int = 8, sample_size: int = 100_000) -> dict:
+    """Generate ``n`` records, sort them into ``files`` fixed-width files, validate and checksum.
+
+    Returns the record count, bytes, whether the output is ordered and whether
+    its checksum equals the generated records' checksum.  Sampling for the
+    range boundaries happens inside the timed run.
+    """
+    generated = B.gen_sort_records(spark, n).select("key", "value")
+    before = B.checksum(generated).collect()[0]
+    write_fixed_records(_range_sorted(generated, files, sample_size), f"{out_dir}/sorted")
+    back = read_fixed_records(spark, f"{out_dir}/sorted")
+    errors = B.validate_sorted(back.select("file_name", "record_no", "key")).count()
+    after = B.checksum(back).collect()[0]
+    return {
+        "records": int(after["records"]),
+        "bytes": int(after["records"]) * 100,
+        "ordered": errors == 0,
+        "checksum_kept": before["checksum"] == after["checksum"],
+    }

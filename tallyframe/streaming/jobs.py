@@ -105,12 +105,9 @@ def stream_parse_activity_log(
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         parsed = L.parse_log_lines(df)
-        _write_batch(parsed.filter(F.col("n_fields") >= 3).select(*PARSED_SCHEMA_COLS), f"{out}/parsed", batch_id)
-        bad = parsed.filter(F.col("n_fields") < 3)
-        reason = F.when(F.col("line") == "", F.lit("empty line")).otherwise(
-            F.concat(F.lit("fewer than three fields: "), F.col("n_fields").cast("string"))
-        )
-        _write_batch(bad.select("log_id", "line", reason.alias("reason")), f"{out}/quarantine", batch_id)
+        _write_batch(parsed.filter(F.col("fields_ok")).select(*PARSED_SCHEMA_COLS), f"{out}/parsed", batch_id)
+        bad = parsed.filter(~F.col("fields_ok"))
+        _write_batch(bad.select("log_id", "line", L.quarantine_reason(F.col("line")).alias("reason")), f"{out}/quarantine", batch_id)
         df.unpersist()
 
     writer = _deduped_log(spark, source, files_per_batch).writeStream.foreachBatch(batch)
@@ -129,7 +126,7 @@ def stream_logins_per_user(
 ) -> StreamingQuery:
     """Keep login counts per user current: each batch upserts the users whose count changed."""
     parsed = L.parse_log_lines(_deduped_log(spark, source, files_per_batch))
-    logins = parsed.filter((F.col("n_fields") >= 3) & (F.col("action") == L.LOGIN))
+    logins = parsed.filter(F.col("fields_ok") & (F.col("action") == L.LOGIN))
     counts = logins.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: _write_batch(df, out, i))
     return _run(writer, checkpoint, available_now, timeout)
@@ -151,14 +148,14 @@ def stream_hourly_action_counts(
     delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
     is_late = F.col("logged_at").isNull() | (delay > L.LATE_AFTER_SECONDS * 1_000_000)
 
-    late = L.parse_log_lines(_deduped_log(spark, source, files_per_batch)).filter((F.col("n_fields") >= 3) & is_late)
+    late = L.parse_log_lines(_deduped_log(spark, source, files_per_batch)).filter(F.col("fields_ok") & is_late)
     late = late.select(*PARSED_SCHEMA_COLS)
     q1 = _run(late.writeStream.foreachBatch(lambda df, i: _write_batch(df, f"{out}/late", i)), f"{checkpoint}/late", available_now, timeout)
     # On-time rows are de-duplicated under the event-time watermark itself
     # (one watermark per query): copies share logged_at as well as log_id.
     raw = read_stream(spark, source, "activity_log", files_per_batch).filter(~is_late)
     ontime = raw.withWatermark("logged_at", WINDOW_DELAY).dropDuplicates(["log_id", "logged_at"])
-    ontime = L.parse_log_lines(ontime).filter(F.col("n_fields") >= 3)
+    ontime = L.parse_log_lines(ontime).filter(F.col("fields_ok"))
     counts = ontime.groupBy(F.window("logged_at", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("cnt"))
     counts = counts.select(F.col("w.start").alias("window_start"), "action", "cnt")
     q2 = _run(
