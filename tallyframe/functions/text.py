@@ -80,7 +80,9 @@ def leading_fields(line: Column | str, k: int, delimiters: str | None = None) ->
     """
     delimiters = WHITESPACE if delimiters is None else delimiters
     line = _as_col(line)
-    return F.split(F.rtrim(line, F.lit(delimiters)), char_class(delimiters), k + 1)
+    stripped = F.rtrim(line, F.lit(delimiters))
+    only_delimiters = (stripped == "") & (line != "")
+    return F.when(only_delimiters, F.array().cast("array<string>")).otherwise(F.split(stripped, char_class(delimiters), k + 1))
 
 
 def has_fields(line: Column | str, k: int, delimiters: str | None = None) -> Column:
