@@ -129,14 +129,21 @@ def approx_length_quantiles(lengths: DataFrame, qs=(0.25, 0.5, 0.75, 0.99), accu
     ).select(F.col("_z.q").alias("q"), F.col("_z.length").cast("int").alias("length"))
 
 
+def _sketch_value(col: str) -> Column:
+    # The sketch skips empty strings, so every value gets the same one-character
+    # prefix: the mapping stays one-to-one and '' becomes countable.
+    return F.concat(F.lit("v"), F.col(col).cast("string"))
+
+
 def approx_distinct(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
     """One row ``estimate``: HyperLogLog estimate of distinct values (relative error about 0.4%)."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias("estimate"))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_value(col), lg_k)).cast("double").alias("estimate"))
 
 
 def approx_distinct_by(df: DataFrame, key: str, col: str, lg_k: int = 16) -> DataFrame:
-    """``key, estimate`` per group; sketches start as exact coupon lists for small groups."""
-    return df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double").alias("estimate"))
+    """``key, estimate`` per group from mergeable sketches; small groups are counted exactly (coupon lists)."""
+    sketch = F.hll_sketch_agg(_sketch_value(col), lg_k)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
 # --- declarative aggregation ----------------------------------------------
