@@ -163,6 +163,20 @@ def hot_keys(df: DataFrame, key: str, threshold: float = 0.01) -> DataFrame:
     )
 
 
+def sampled_hot_keys(df: DataFrame, key: str, threshold: float = 0.01, fraction: float = 0.02, seed: int = 17) -> list:
+    """Keys that hold about ``threshold`` of the rows or more, judged on a row sample.
+
+    Used only to choose which keys to spread; a wrong guess changes the speed,
+    never the counts.  At most about ``1 / threshold`` keys can qualify, so the
+    returned list is small however large the data is.
+    """
+    sample = df.select(key).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.agg(F.count(F.lit(1)).alias("_t"))
+    hot = counts.crossJoin(F.broadcast(total)).filter(F.col("_n") >= F.col("_t") * threshold)
+    return [r[0] for r in hot.select(key).limit(int(2 / threshold) + 1).collect()]
+
+
 def late_lines(raw: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Rows that arrived more than ``after_seconds`` after they were logged."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("logged_at")

@@ -18,8 +18,14 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "bench_records")
 
 
-def _range_sorted(recs: DataFrame, files: int, sample_size: int) -> DataFrame:
-    """Route records to ``files`` key ranges chosen from a key sample, each range sorted by key."""
+def range_sorted(recs: DataFrame, files: int, sample_size: int = 100_000) -> DataFrame:
+    """Route records to ``files`` key ranges chosen from a bounded key sample, each range sorted by key.
+
+    The boundaries are computed once (one bounded top-k over hashed rows), the
+    range of each record is a comparison against the n-1 boundary keys, and
+    ``repartitionById`` sends range i to partition i, so partition and file
+    order equal key order.
+    """
     bounds = split_points(recs, "key", files, sample_size, seed_cols=["key", "value"])
     routed = assign_ranges(recs.select("key", "value"), "key", bounds, "_file")
     return routed.repartitionById(files, F.col("_file")).sortWithinPartitions("key").select("key", "value")
@@ -39,7 +45,7 @@ def bench_sort(
     output is read back to give each record its global ``position``.
     """
     out = out_dir or scratch_dir(spark, "bench_sort")
-    sorted_recs = _range_sorted(records(spark, tables_dir).select("key", "value"), files, sample_size)
+    sorted_recs = range_sorted(records(spark, tables_dir).select("key", "value"), files, sample_size)
     write_fixed_records(sorted_recs, out, replication=replication)
     back = read_fixed_records(spark, out)
     return back.select("position", _file_number().alias("file"), "key", "value")
@@ -77,7 +83,7 @@ def bench_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bench_write_metrics(spark: SparkSession, tables_dir: str, files: int = 8, sample_size: int = 100_000, out_dir: str | None = None) -> DataFrame:
     """Sort and write the records, reporting records, bytes and checksum gathered during the write."""
     out = out_dir or scratch_dir(spark, "bench_write_metrics")
-    sorted_recs = _range_sorted(records(spark, tables_dir).select("key", "value"), files, sample_size)
+    sorted_recs = range_sorted(records(spark, tables_dir).select("key", "value"), files, sample_size)
     observed, obs = B.observe_write_metrics(sorted_recs)
     write_fixed_records(observed, out)
     return B.metrics_frame(spark, obs)
@@ -124,7 +130,7 @@ def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int =
     """
     generated = B.gen_sort_records(spark, n).select("key", "value")
     before = B.checksum(generated).collect()[0]
-    write_fixed_records(_range_sorted(generated, files, sample_size), f"{out_dir}/sorted")
+    write_fixed_records(range_sorted(generated, files, sample_size), f"{out_dir}/sorted")
     back = read_fixed_records(spark, f"{out_dir}/sorted")
     errors = B.validate_sorted(back.select("file_name", "record_no", "key")).count()
     after = B.checksum(back).collect()[0]

@@ -21,9 +21,6 @@ from tallyframe.sources.ordered import total_sort
 from tallyframe.sources.sequence import read_sequence_file, write_sequence_file
 from tallyframe.sources.tables import load_table
 
-# Users listed as hot in the salted per-user count (their rows are spread over buckets).
-HOT_USERS = ["nightowl_prime"]
-
 
 def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "activity_log")
@@ -179,9 +176,13 @@ def late_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salted_user_activity_counts(
     spark: SparkSession, tables_dir: str, hot_users: list[str] | None = None, buckets: int = 16
 ) -> DataFrame:
-    """Rows per user with hot users spread over ``buckets`` partial counts, then merged."""
+    """Rows per user with hot users spread over ``buckets`` partial counts, then merged.
+
+    Without ``hot_users`` the hot handles are picked from a row sample.
+    """
     log = L.log_reading(activity(spark, tables_dir), columns=["user_name"])
-    partial = L.salted_count(log, "user_name", HOT_USERS if hot_users is None else hot_users, buckets, ["log_id"])
+    hot = L.sampled_hot_keys(log, "user_name") if hot_users is None else hot_users
+    partial = L.salted_count(log, "user_name", hot, buckets, ["log_id"])
     return L.merge_counts(partial, key="user_name")
 
 

@@ -18,8 +18,6 @@ from tallyframe.sources.tables import load_table
 # Pattern and group of the corpus grep jobs.
 GREP_PATTERN = "[a-z]*ren[a-z]*"
 GREP_GROUP = 0
-# Words listed as hot in the salted word count.
-HOT_WORDS = ["tu", ""]
 
 
 def corpus(spark: SparkSession, tables_dir: str | list[str]) -> DataFrame:
@@ -165,11 +163,15 @@ def word_frequency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salted_word_count(
     spark: SparkSession, tables_dir: str, hot_words: list[str] | None = None, buckets: int = 8, out_dir: str | None = None
 ) -> DataFrame:
-    """Whitespace-split word count in two jobs: salted partial counts as text, then their merge."""
+    """Whitespace-split word count in two jobs: salted partial counts as text, then their merge.
+
+    Without ``hot_words`` the hot words are picked from a token sample.
+    """
     out = out_dir or scratch_dir(spark, "salted_word_count")
     lines = corpus(spark, tables_dir)
     toks = X.tokenize(lines, "split", keep=["doc_name", "line_no"]).withColumnRenamed("token", "word")
-    partial = L.salted_count(toks, "word", HOT_WORDS if hot_words is None else hot_words, buckets, ["doc_name", "line_no", "token_no"])
+    hot = L.sampled_hot_keys(toks, "word") if hot_words is None else hot_words
+    partial = L.salted_count(toks, "word", hot, buckets, ["doc_name", "line_no", "token_no"])
     write_text(partial, f"{out}/partial", cols=["word", "cnt"])
     return merge_partial_counts(spark, f"{out}/partial")
 
