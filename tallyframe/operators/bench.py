@@ -155,8 +155,8 @@ def gen_sort_records(spark: SparkSession, n: int | str, start: int = 0, partitio
     (10^3, 10^6, 10^9, 10^12).
     """
     n = parse_count(n)
-    parts = partitions or max(1, min(10_000, n // 1_000_000 + 1))
-    ids = spark.range(start, start + n, numPartitions=parts)
+    parts = partitions or max(spark.sparkContext.defaultParallelism, min(100_000, n // 250_000 + 1))
+    ids = spark.range(start, start + n, numPartitions=min(parts, max(n, 1)))
 
     def gen(batches):
         import pyarrow as pa

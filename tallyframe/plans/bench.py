@@ -122,21 +122,35 @@ SELECT 'between' AS kind, file_name, first_no AS record_no, prev_key, first_key
 
 
 def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int = 8, sample_size: int = 100_000) -> dict:
-    """Generate ``n`` records, sort them into ``files`` fixed-width files, validate and checksum.
+    """Generate, sort and validate ``n`` benchmark records; return timings and checks.
 
-    Returns the record count, bytes, whether the output is ordered and whether
-    its checksum equals the generated records' checksum.  Sampling for the
-    range boundaries happens inside the timed run.
+    Three phases, each reading the previous one's files: generation writes
+    fixed-width input files; the sort reads them, samples range boundaries,
+    sorts and writes ``files`` output files; validation reads the output back.
+    Record counts and checksums are gathered while writing, so the sort's
+    checksum check needs no extra pass over the data.
     """
-    generated = B.gen_sort_records(spark, n).select("key", "value")
-    before = B.checksum(generated).collect()[0]
-    write_fixed_records(range_sorted(generated, files, sample_size), f"{out_dir}/sorted")
-    back = read_fixed_records(spark, f"{out_dir}/sorted")
+    import time
+
+    t0 = time.perf_counter()
+    generated, gen_obs = B.observe_write_metrics(B.gen_sort_records(spark, n).select("key", "value"))
+    write_fixed_records(generated, f"{out_dir}/input")
+    t1 = time.perf_counter()
+    recs = read_fixed_records(spark, f"{out_dir}/input").select("key", "value")
+    sorted_recs, sort_obs = B.observe_write_metrics(range_sorted(recs, files, sample_size))
+    write_fixed_records(sorted_recs, f"{out_dir}/output")
+    t2 = time.perf_counter()
+    back = read_fixed_records(spark, f"{out_dir}/output")
     errors = B.validate_sorted(back.select("file_name", "record_no", "key")).count()
-    after = B.checksum(back).collect()[0]
+    t3 = time.perf_counter()
+    before, after = B.metrics_frame(spark, gen_obs).first(), B.metrics_frame(spark, sort_obs).first()
     return {
         "records": int(after["records"]),
-        "bytes": int(after["records"]) * 100,
+        "bytes": int(after["bytes"]),
+        "generate_seconds": round(t1 - t0, 3),
+        "sort_seconds": round(t2 - t1, 3),
+        "validate_seconds": round(t3 - t2, 3),
+        "sort_mb_per_sec": round(after["bytes"] / 1e6 / (t2 - t1), 2),
         "ordered": errors == 0,
-        "checksum_kept": before["checksum"] == after["checksum"],
+        "checksum_kept": before["checksum"] == after["checksum"] and before["records"] == after["records"],
     }

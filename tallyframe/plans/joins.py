@@ -26,14 +26,17 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reduce_side_join(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every log row paired with every valid profile line of its user (repartition join).
 
-    Also written as tab-separated text ``user_name, action, ip, gender, province``.
+    The join runs once into a Parquet table; the tab-separated text
+    ``user_name, action, ip, gender, province`` is written from that table.
     """
     out = out_dir or scratch_dir(spark, "reduce_side_join")
     joined = J.shuffle_join(_log(spark, tables_dir), _valid(spark, tables_dir), "user_name").select(
         "log_id", "line_no", "user_name", "action", "ip", "gender", "province"
     )
-    write_text(joined, out, cols=["user_name", "action", "ip", "gender", "province"])
-    return joined
+    joined.write.parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    write_text(stored, f"{out}/text", cols=["user_name", "action", "ip", "gender", "province"])
+    return stored
 
 
 def map_side_join(spark: SparkSession, tables_dir: str, max_rows: int = J.DEFAULT_BROADCAST_ROWS) -> DataFrame:

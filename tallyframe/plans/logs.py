@@ -125,7 +125,8 @@ def top_ip_groups_per_user(spark: SparkSession, tables_dir: str, n: int = 3, out
     """
     out = out_dir or scratch_dir(spark, "top_ip_groups_per_user")
     groups = top_groups_per_group(logins_per_user_ip_frame(spark, tables_dir), "user_name", "cnt", "ip", n, "desc", "ips")
-    groups = groups.select("user_name", "cnt", "rnk", "ips")
+    groups.select("user_name", "cnt", "rnk", "ips").write.parquet(f"{out}/table")
+    groups = spark.read.parquet(f"{out}/table")
     write_text(groups.select(F.concat("user_name", F.lit("\t"), F.array_join("ips", "---")).alias("value")), f"{out}/groups")
     keyed = F.array_join(F.transform("ips", lambda ip: F.concat(F.col("user_name"), F.lit("\t"), ip)), "---")
     write_text(groups.select(keyed.alias("value")), f"{out}/grouped_keys")

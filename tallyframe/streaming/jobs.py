@@ -35,7 +35,7 @@ DEDUP_DELAY = "1 hour"
 WINDOW_DELAY = "3 hours"
 
 
-def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving under ``source`` (globs allowed), with the table's schema."""
     r = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
@@ -98,7 +98,7 @@ def _deduped_log(spark: SparkSession, source: str, files_per_batch: int | None)
 
 
 def stream_parse_activity_log(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1, timeout: float | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> StreamingQuery:
     """Ingest arriving activity lines once each: parsed rows to ``out/parsed``, short lines to ``out/quarantine``."""
 
@@ -122,7 +122,7 @@ def parsed_log_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_logins_per_user(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1, timeout: float | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> StreamingQuery:
     """Keep login counts per user current: each batch upserts the users whose count changed."""
     parsed = L.parse_log_lines(_deduped_log(spark, source, files_per_batch))
@@ -137,7 +137,7 @@ def logins_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_hourly_action_counts(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1, timeout: float | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> list[StreamingQuery]:
     """Counts per event-time hour and action; rows more than 2 hours late go to ``out/late``.
 
@@ -172,7 +172,7 @@ def hourly_counts_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_pageview_upsert(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1, timeout: float | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> StreamingQuery:
     """Merge each batch's per-url access counts into the pageview table (additive, replay-safe)."""
     access = read_stream(spark, source, "page_access", files_per_batch)
@@ -190,7 +190,7 @@ def pageview_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_word_count(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1, timeout: float | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> StreamingQuery:
     """Keep word counts current while corpus lines arrive; changed counts are upserted per batch."""
     lines = read_stream(spark, source, "corpus_lines", files_per_batch)
@@ -207,7 +207,7 @@ TASK_SCHEMA = "job_id string, task_id string, kind string, start long, shuffle_e
 
 
 def stream_task_table(
-    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = 1, timeout: float | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> StreamingQuery:
     """Maintain the per-task table as history lines arrive in any order; the largest ``seq`` wins per field."""
     lines = read_stream(spark, source, "task_history", files_per_batch)

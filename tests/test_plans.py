@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.plans import bench, database, files, joins, logs, sorting, tasklog, text
 
-from conftest import assert_matches_sql, rows, sql_rows
+from sqlcheck import assert_matches_sql, rows
 
 CASES = [
     (logs.parse_activity_log, logs.PARSE_ACTIVITY_LOG_SQL),
