@@ -236,23 +236,22 @@ def aggregate_word_count(lines: DataFrame, line: str = "line") -> DataFrame:
 def duplicate_documents(lines: DataFrame, doc: str = "doc_name", line_no: str = "line_no", line: str = "line") -> DataFrame:
     """Documents whose whole text equals another's: ``doc_name, original, copies``.
 
-    A document is fingerprinted by an order-sensitive pair of 64-bit hashes
-    summed over its lines (hash of line number and text, with two seeds) plus
-    its line count, all partial aggregates; documents are grouped by
+    A document is fingerprinted by two order-sensitive 64-bit hashes of
+    (line number, text) summed over its lines, plus its line count, all
+    partial aggregates; documents are grouped by
     fingerprint, and candidates are confirmed line by line with an exact join
     against the group's smallest name, so hash collisions cannot produce a
     false copy.
     """
     h1 = F.xxhash64(F.col(line_no), F.col(line))
     h2 = F.xxhash64(F.col(line), F.col(line_no), F.lit("second seed"))
-    fp = lines.groupBy(doc).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(h1.cast("decimal(38,0)")).alias("_h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("_h2"),
-    )
+    # Each 64-bit hash is summed as two 32-bit halves in longs: exact, no overflow.
+    parts = {"_a": F.shiftright(h1, 32), "_b": h1.bitwiseAND(F.lit(0xFFFFFFFF)), "_c": F.shiftright(h2, 32), "_d": h2.bitwiseAND(F.lit(0xFFFFFFFF))}
+    fp = lines.groupBy(doc).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(k) for k, v in parts.items()])
+    keys = ["_n", *parts]
     # Candidate original per fingerprint: the smallest name.
-    first = fp.groupBy("_n", "_h1", "_h2").agg(F.min(doc).alias("_orig"), F.count(F.lit(1)).alias("_size"))
-    cands = fp.join(first.filter(F.col("_size") > 1), ["_n", "_h1", "_h2"]).filter(F.col(doc) != F.col("_orig"))
+    first = fp.groupBy(*keys).agg(F.min(doc).alias("_orig"), F.count(F.lit(1)).alias("_size"))
+    cands = fp.join(first.filter(F.col("_size") > 1), keys).filter(F.col(doc) != F.col("_orig"))
     cands = cands.select(doc, "_orig", "_n")
     # Exact check: every line of the candidate equals the original's line.
     mine = lines.join(cands.select(doc, "_orig"), doc).select(doc, "_orig", line_no, line)

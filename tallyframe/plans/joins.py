@@ -129,3 +129,8 @@ JOIN (SELECT * FROM join_inputs WHERE input_name = 'b') b ON a.join_key = b.join
 JOIN (SELECT * FROM join_inputs WHERE input_name = 'c') c ON a.join_key = c.join_key"""
 MULTI_JOIN_OVERRIDE_SQL = """WITH w AS (SELECT join_key, max(input_name) AS input_name FROM join_inputs GROUP BY join_key)
 SELECT j.join_key, j.input_name, j.payload FROM join_inputs j JOIN w USING (join_key, input_name)"""
+MULTI_JOIN_OUTER_SQL = """WITH k AS (SELECT DISTINCT join_key FROM join_inputs),
+a AS (SELECT join_key, {'payload': payload} AS a FROM join_inputs WHERE input_name = 'a'),
+b AS (SELECT join_key, {'payload': payload} AS b FROM join_inputs WHERE input_name = 'b'),
+c AS (SELECT join_key, {'payload': payload} AS c FROM join_inputs WHERE input_name = 'c')
+SELECT k.join_key, a.a, b.b, c.c FROM k LEFT JOIN a USING (join_key) LEFT JOIN b USING (join_key) LEFT JOIN c USING (join_key)"""

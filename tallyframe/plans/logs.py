@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import logs as L
 from tallyframe.operators.ranking import top_groups_per_group, top_per_group
 from tallyframe.operators.text import approx_distinct_by
-from tallyframe.plans.sqltext import LATEST_PROFILES, LOG_READING, VALID_PROFILES
+from tallyframe.plans.sqltext import LATEST_PROFILES, LOG_READING, VALID_PROFILES, split_sql
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import read_tsv, write_text
 from tallyframe.sources.ordered import total_sort
@@ -245,3 +245,15 @@ LATE_ACTIVITY_LINES_SQL = """SELECT DISTINCT log_id, source_file, logged_at, rec
 FROM activity_log
 WHERE logged_at IS NOT NULL AND epoch_us(received_at) - epoch_us(logged_at) > 7200000000"""
 SALTED_USER_ACTIVITY_COUNTS_SQL = f"WITH {LOG_READING} SELECT user_name, count(*)::BIGINT AS cnt FROM log_reading GROUP BY user_name"
+LOG_QUALITY_REPORT_SQL = f"""WITH rc AS (SELECT source_file, count(*)::BIGINT AS rows FROM activity_log GROUP BY source_file),
+x AS (SELECT *, {split_sql('line')} AS f
+      FROM (SELECT DISTINCT log_id, source_file, line, logged_at, received_at FROM activity_log))
+SELECT x.source_file, any_value(rc.rows) AS rows, (any_value(rc.rows) - count(*))::BIGINT AS copies,
+       count(*) FILTER (WHERE line = '')::BIGINT AS empty_lines,
+       count(*) FILTER (WHERE line <> '' AND len(f) < 3)::BIGINT AS short_lines,
+       count(*) FILTER (WHERE len(f) >= 3 AND f[1] = '')::BIGINT AS empty_user,
+       count(*) FILTER (WHERE len(f) >= 3 AND f[2] <> lower(f[2]))::BIGINT AS off_case_action,
+       count(*) FILTER (WHERE len(f) > 3)::BIGINT AS extra_fields,
+       count(*) FILTER (WHERE logged_at IS NOT NULL AND epoch_us(received_at) - epoch_us(logged_at) > 7200000000)::BIGINT AS late,
+       count(*) FILTER (WHERE logged_at IS NULL)::BIGINT AS no_logged_at
+FROM x JOIN rc USING (source_file) GROUP BY x.source_file"""

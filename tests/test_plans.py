@@ -3,6 +3,7 @@ properties their results must have when no statement can state them."""
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import Counter
 
@@ -66,6 +67,12 @@ CASES = [
     (sorting.secondary_sort_int_pairs, sorting.SECONDARY_SORT_INT_PAIRS_SQL),
     (sorting.split_points, sorting.SPLIT_POINTS_SQL),
     (bench.bench_validate, bench.BENCH_VALIDATE_SQL),
+    (tasklog.task_table, tasklog.TASK_TABLE_SQL),
+    (tasklog.reduce_task_summary, tasklog.REDUCE_TASK_SUMMARY_SQL),
+    (tasklog.phase_timeline, tasklog.PHASE_TIMELINE_SQL),
+    (tasklog.job_runtime_summary, tasklog.JOB_RUNTIME_SUMMARY_SQL),
+    (logs.log_quality_report, logs.LOG_QUALITY_REPORT_SQL),
+    (joins.multi_join_outer, joins.MULTI_JOIN_OUTER_SQL),
     (database.pageview_counts, database.PAGEVIEW_COUNTS_SQL),
     (database.reconcile_pageviews, database.RECONCILE_PAGEVIEWS_SQL),
     (database.top_referrers_per_url, database.TOP_REFERRERS_PER_URL_SQL),
@@ -77,6 +84,14 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_tables(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    assert_matches_sql(job(spark, odd), odd, sql)
+
+
 def test_multi_join_outer(spark, sf001):
     got = rows(joins.multi_join_outer(spark, sf001))
     keyed = {}
