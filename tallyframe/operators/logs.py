@@ -150,14 +150,13 @@ def merge_counts(partials: DataFrame, key: str = "word", cnt: str = "cnt") -> Da
 def hot_keys(df: DataFrame, key: str, threshold: float = 0.01) -> DataFrame:
     """Keys holding at least ``threshold`` of all rows: ``key, share_estimate``.
 
-    Exact: one partial-then-final count per key, and the total joined as a
-    single broadcast row, so there is no sampling error at all.
+    Exact: one partial-then-final count per key, divided by the row total
+    computed once as a scalar subquery, so there is no sampling error at all.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.agg(F.count(F.lit(1)).alias("_total")).scalar()
     return (
-        counts.crossJoin(F.broadcast(total))
-        .withColumn("share_estimate", F.col("_n") / F.col("_total"))
+        counts.withColumn("share_estimate", F.col("_n") / total)
         .filter(F.col("share_estimate") >= threshold)
         .select(key, "share_estimate")
     )
@@ -172,8 +171,8 @@ def sampled_hot_keys(df: DataFrame, key: str, threshold: float = 0.01, fraction:
     """
     sample = df.select(key).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = sample.agg(F.count(F.lit(1)).alias("_t"))
-    hot = counts.crossJoin(F.broadcast(total)).filter(F.col("_n") >= F.col("_t") * threshold)
+    total = sample.agg(F.count(F.lit(1)).alias("_t")).scalar()
+    hot = counts.filter(F.col("_n") >= total * threshold)
     return [r[0] for r in hot.select(key).limit(int(2 / threshold) + 1).collect()]
 
 

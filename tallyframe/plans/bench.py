@@ -10,7 +10,7 @@ from tallyframe.operators import bench as B
 from tallyframe.operators.sorting import assign_ranges, split_points
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import write_text
-from tallyframe.sources.fixed import read_fixed_records, write_fixed_records
+from tallyframe.sources.fixed import read_fixed_records, sample_fixed_records, write_fixed_records
 from tallyframe.sources.tables import load_table
 
 
@@ -18,15 +18,17 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "bench_records")
 
 
-def range_sorted(recs: DataFrame, files: int, sample_size: int = 100_000) -> DataFrame:
+def range_sorted(recs: DataFrame, files: int, sample_size: int = 100_000, sample: DataFrame | None = None) -> DataFrame:
     """Route records to ``files`` key ranges chosen from a bounded key sample, each range sorted by key.
 
-    The boundaries are computed once (one bounded top-k over hashed rows), the
+    The boundaries are computed once (one bounded top-k over hashed rows of
+    ``recs``, or of a cheaper ``sample`` of it when given), the
     range of each record is a comparison against the n-1 boundary keys, and
     ``repartitionById`` sends range i to partition i, so partition and file
     order equal key order.
     """
-    bounds = split_points(recs, "key", files, sample_size, seed_cols=["key", "value"])
+    source = recs if sample is None else sample
+    bounds = split_points(source, "key", files, sample_size, seed_cols=["key", "value"])
     routed = assign_ranges(recs.select("key", "value"), "key", bounds, "_file")
     return routed.repartitionById(files, F.col("_file")).sortWithinPartitions("key").select("key", "value")
 
@@ -125,8 +127,9 @@ def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int =
     """Generate, sort and validate ``n`` benchmark records; return timings and checks.
 
     Three phases, each reading the previous one's files: generation writes
-    fixed-width input files; the sort reads them, samples range boundaries,
-    sorts and writes ``files`` output files; validation reads the output back.
+    fixed-width input files; the sort samples range boundaries from the start
+    of a few input splits, then reads, sorts and writes ``files`` output files;
+    validation reads the output back.
     Record counts and checksums are gathered while writing, so the sort's
     checksum check needs no extra pass over the data.
     """
@@ -137,7 +140,8 @@ def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int =
     write_fixed_records(generated, f"{out_dir}/input")
     t1 = time.perf_counter()
     recs = read_fixed_records(spark, f"{out_dir}/input").select("key", "value")
-    sorted_recs, sort_obs = B.observe_write_metrics(range_sorted(recs, files, sample_size))
+    sample = sample_fixed_records(spark, f"{out_dir}/input", sample_size).select("key", "value")
+    sorted_recs, sort_obs = B.observe_write_metrics(range_sorted(recs, files, sample_size, sample))
     write_fixed_records(sorted_recs, f"{out_dir}/output")
     t2 = time.perf_counter()
     back = read_fixed_records(spark, f"{out_dir}/output")

@@ -33,9 +33,16 @@ def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_activity_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed log rows written as a Parquet table, with short lines quarantined beside it."""
     out = out_dir or scratch_dir(spark, "parse_activity_log")
-    raw = activity(spark, tables_dir)
-    L.log_reading(raw).write.parquet(f"{out}/parsed")
-    L.quarantine_lines(raw).write.parquet(f"{out}/quarantine")
+    # Copies are removed once, into a table of delivered lines with their
+    # parse; the parsed rows and the quarantine are both cut from that table.
+    delivered = L.drop_copies(L.parse_log_lines(activity(spark, tables_dir)).drop("source_file"))
+    delivered.write.parquet(f"{out}/delivered")
+    table = spark.read.parquet(f"{out}/delivered")
+    table.filter(F.col("fields_ok")).select("log_id", "user_name", "action", "ip", "logged_at", "received_at").write.parquet(
+        f"{out}/parsed"
+    )
+    bad = table.filter(~F.col("fields_ok"))
+    bad.select("log_id", "line", L.quarantine_reason(F.col("line")).alias("reason")).write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/parsed")
 
 

@@ -61,6 +61,9 @@ class _Reader(DataSourceReader):
         self.value_len = int(options.get("valueLength", 90))
         self.split_bytes = int(options.get("splitBytes", 64 * 1024 * 1024))
         self.batch_records = int(options.get("batchRecords", 65536))
+        # Sampling mode: read only the first records of a few evenly spaced splits.
+        self.sample_records = int(options.get("sampleRecords", 0))
+        self.sample_splits = int(options.get("sampleSplits", 10))
 
     def partitions(self):
         from pyarrow import fs
@@ -82,6 +85,13 @@ class _Reader(DataSourceReader):
                 length = min(step, f.size - start)
                 splits.append(_Split(f.path, f.base_name, idx, start // rec, before, start, length))
             before += f.size // rec
+        if self.sample_records and splits:
+            k = min(self.sample_splits, len(splits))
+            per = -(-self.sample_records // k)
+            picked = [splits[(i * len(splits)) // k] for i in range(k)]
+            for sp in picked:
+                sp.length = min(sp.length, per * rec)
+            splits = picked
         return splits or [_Split("", "", -1, 0, 0, 0, 0)]
 
     def read(self, split: _Split):
@@ -228,6 +238,23 @@ def read_fixed_records(spark: SparkSession, path: str, key_len: int = 10, value_
     return r.load(path)
 
 
+def sample_fixed_records(spark: SparkSession, path: str, records: int = 100_000, splits: int = 10, key_len: int = 10, value_len: int = 90) -> DataFrame:
+    """About ``records`` records read from the start of ``splits`` evenly spaced input splits.
+
+    A cheap sample for choosing range boundaries: it reads ``records`` records,
+    not the whole input.
+    """
+    register(spark)
+    return (
+        spark.read.format(FORMAT)
+        .option("keyLength", key_len)
+        .option("valueLength", value_len)
+        .option("sampleRecords", records)
+        .option("sampleSplits", splits)
+        .load(path)
+    )
+
+
 def write_fixed_records(
     df: DataFrame,
     path: str,
