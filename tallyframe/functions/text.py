@@ -86,10 +86,20 @@ def leading_fields(line: Column | str, k: int, delimiters: str | None = None) ->
 
 
 def has_fields(line: Column | str, k: int, delimiters: str | None = None) -> Column:
-    """True when ``delimiter_split(line)`` has at least ``k`` pieces, without splitting the whole line."""
-    if k <= 1:
-        return F.lit(True) if k <= 0 else (_as_col(line) == "") | (F.rtrim(_as_col(line), F.lit(delimiters or WHITESPACE)) != "")
-    return F.size(leading_fields(line, k - 1, delimiters)) >= k
+    """True when ``delimiter_split(line)`` has at least ``k`` pieces, without splitting the line.
+
+    After trailing delimiters are trimmed, ``k`` pieces means ``k - 1``
+    delimiters; an anchored match stops at the ``(k-1)``-th one.
+    """
+    delimiters = WHITESPACE if delimiters is None else delimiters
+    line = _as_col(line)
+    stripped = F.rtrim(line, F.lit(delimiters))
+    if k <= 0:
+        return F.lit(True)
+    if k == 1:
+        return (line == "") | (stripped != "")
+    d, nd = char_class(delimiters), char_class(delimiters, negate=True)
+    return stripped.rlike(f"^(?:{nd}*{d}){{{k - 1}}}")
 
 
 def token_runs(line: Column | str, delimiters: str) -> Column:

@@ -34,8 +34,8 @@ def parse_log_lines(raw: DataFrame, line: str = "line") -> DataFrame:
     pieces = leading_fields(F.col(line), 3)
     return raw.withColumn("_pieces", pieces).select(
         *raw.columns,
-        (F.size("_pieces") >= 3).alias("fields_ok"),
-        (F.size("_pieces") >= 4).alias("extra_fields"),
+        has_fields(F.col(line), 3).alias("fields_ok"),
+        has_fields(F.col(line), 4).alias("extra_fields"),
         F.get("_pieces", 0).alias("user_name"),
         F.get("_pieces", 1).alias("action"),
         F.get("_pieces", 2).alias("ip"),
@@ -234,8 +234,8 @@ _QUALITY_FLAGS = ["empty_line", "short_line", "empty_user", "off_case_action", "
 
 def valid_profiles(profiles_raw: DataFrame) -> DataFrame:
     """Profile lines with at least three fields: ``line_no, user_name, gender, province``."""
-    pieces = profiles_raw.withColumn("_pieces", leading_fields(F.col("line"), 3))
-    return pieces.filter(F.size("_pieces") >= 3).select(
+    pieces = profiles_raw.filter(has_fields(F.col("line"), 3)).withColumn("_pieces", leading_fields(F.col("line"), 3))
+    return pieces.select(
         "line_no",
         F.get("_pieces", 0).alias("user_name"),
         F.get("_pieces", 1).alias("gender"),
