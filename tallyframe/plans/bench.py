@@ -18,6 +18,11 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "bench_records")
 
 
+# Up to this many output files a record's range is found by comparing it with
+# every boundary; beyond it the range partitioner's binary search is used.
+LINEAR_ROUTING_FILES = 512
+
+
 def range_sorted(recs: DataFrame, files: int, sample_size: int = 100_000, sample: DataFrame | None = None) -> DataFrame:
     """Route records to ``files`` key ranges chosen from a bounded key sample, each range sorted by key.
 
@@ -27,6 +32,10 @@ def range_sorted(recs: DataFrame, files: int, sample_size: int = 100_000, sample
     ``repartitionById`` sends range i to partition i, so partition and file
     order equal key order.
     """
+    if files > LINEAR_ROUTING_FILES:
+        # Spark's range partitioner samples the keys itself and binary-searches
+        # its bounds, which scales to many thousands of output files.
+        return recs.select("key", "value").repartitionByRange(files, "key").sortWithinPartitions("key")
     source = recs if sample is None else sample
     bounds = split_points(source, "key", files, sample_size, seed_cols=["key", "value"])
     routed = assign_ranges(recs.select("key", "value"), "key", bounds, "_file")

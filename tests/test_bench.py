@@ -89,3 +89,15 @@ def test_random_tables(spark):
     vocab = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "word string")
     text = B.gen_random_text(spark, vocab, 5000, scratch_dir(spark, "test_random_text"), seed=1).collect()
     assert text and all(r["value"].endswith(" ") and set(r["value"].split()) <= {"alpha", "beta", "gamma"} for r in text)
+
+
+def test_range_sorted_with_many_files_uses_range_partitioner(spark):
+    from tallyframe.plans.bench import LINEAR_ROUTING_FILES, range_sorted
+
+    recs = B.gen_sort_records(spark, 3000).select("key", "value")
+    few = range_sorted(recs, 4)
+    many = range_sorted(recs, LINEAR_ROUTING_FILES + 1)
+    for df in (few, many):
+        parts = df.rdd.glom().map(lambda rows: [bytes(r["key"]) for r in rows]).collect()
+        flat = [k for p in parts for k in p]
+        assert flat == sorted(flat) and len(flat) == 3000

@@ -48,3 +48,12 @@ def test_pageview_and_word_count_streams(spark):
     _arrive(spark, spark.createDataFrame([("d", 2, "b\tc")], lines), wroot, 1)
     jobs.stream_word_count(spark, f"{wroot}/landing/*", f"{wroot}/out", f"{wroot}/ck")
     assert dict(tuple(r) for r in jobs.word_count_table(spark, f"{wroot}/out").collect()) == {"a": 2, "b": 2, "c": 1}
+
+
+def test_upsert_log_compaction(spark):
+    root = scratch_dir(spark, "test_compact")
+    spark.createDataFrame([("a", 1), ("b", 1)], "word string, cnt long").write.parquet(f"{root}/log/batch_id=0")
+    spark.createDataFrame([("a", 3)], "word string, cnt long").write.parquet(f"{root}/log/batch_id=1")
+    jobs.compact_upserts(spark, f"{root}/log", ["word"], "word string, cnt long", f"{root}/snapshot")
+    assert dict(tuple(r) for r in spark.read.parquet(f"{root}/snapshot").collect()) == {"a": 3, "b": 1}
+    assert jobs.read_upserts(spark, f"{root}/missing", ["word"], "word string, cnt long").count() == 0
