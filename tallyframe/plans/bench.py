@@ -66,12 +66,26 @@ def _file_number():
     return F.regexp_extract(F.col("file_name"), r"part-r-(\d+)", 1).cast("int")
 
 
+def sort_records(records_df: DataFrame, path: str, files: int, sample: DataFrame | None = None, replication: int | None = None) -> None:
+    """Write ``records_df`` (key, value) globally sorted by unsigned key bytes into ``files`` fixed-width files."""
+    write_fixed_records(range_sorted(records_df.select("key", "value"), files, sample=sample), path, replication=replication)
+
+
+def prefix_routed(records_df: DataFrame, files: int) -> DataFrame:
+    """Records sent to file ``floor(P / ceil(2^24 / files))`` of their 3-byte key prefix ``P``, sorted inside."""
+    recs = records_df.select("key", "value").withColumn("_file", B.prefix_file(F.col("key"), files))
+    return recs.repartitionById(files, F.col("_file")).sortWithinPartitions("key").select("key", "value")
+
+
+def sort_records_by_prefix(records_df: DataFrame, path: str, files: int, replication: int | None = None) -> None:
+    """Write ``records_df`` into ``files`` fixed-width files chosen by key prefix, without sampling."""
+    write_fixed_records(prefix_routed(records_df, files), path, replication=replication)
+
+
 def bench_sort_by_prefix(spark: SparkSession, tables_dir: str, files: int = 16, out_dir: str | None = None) -> DataFrame:
     """Sort records into files chosen by the first three key bytes (no sampling), one file per number."""
     out = out_dir or scratch_dir(spark, "bench_sort_by_prefix")
-    recs = records(spark, tables_dir).select("key", "value").withColumn("_file", B.prefix_file(F.col("key"), files))
-    routed = recs.repartitionById(files, F.col("_file")).sortWithinPartitions("key").select("key", "value")
-    write_fixed_records(routed, out)
+    sort_records_by_prefix(records(spark, tables_dir), out, files)
     back = read_fixed_records(spark, out)
     return back.select(_file_number().alias("file"), (F.col("record_no") + 1).alias("pos"), "key", "value")
 

@@ -49,19 +49,13 @@ def map_side_join(spark: SparkSession, tables_dir: str, max_rows: int = J.DEFAUL
 
 def province_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows counted by the province of the user's newest profile."""
-    return map_side_join(spark, tables_dir).groupBy("province").agg(F.count(F.lit(1)).alias("cnt"))
+    return J.activity_by_province(_log(spark, tables_dir), _valid(spark, tables_dir))
 
 
 def province_activity_with_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``province_activity`` plus one count per valid profile line of the province."""
-    from_log = map_side_join(spark, tables_dir).select("province")
-    from_profiles = _valid(spark, tables_dir).select("province")
-    return (
-        from_log.unionByName(from_profiles)
-        .groupBy("province")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .filter(F.col("cnt") > 0)
-    )
+    counts = J.activity_by_province(_log(spark, tables_dir), _valid(spark, tables_dir), count_profiles=True)
+    return counts.filter(F.col("cnt") > 0)
 
 
 def semi_join_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.sorting import parse_int_pairs, parse_text_pairs, split_points as choose_split_points
 from tallyframe.session import scratch_dir
-from tallyframe.sources.ordered import group_positions, partition_sort as hash_sort, total_sort
+from tallyframe.sources.ordered import partition_sort as hash_sort, secondary_sort, total_sort
 from tallyframe.sources.tables import load_table
 
 
 def _secondary(df: DataFrame, out: str, partitions: int) -> DataFrame:
-    # Range partitioning on (first, second) keeps each group contiguous and
-    # ascending while a very large group may span several files.
-    ordered = total_sort(df, out, ["first", "second"], partitions)
-    return group_positions(ordered, ["first"]).select("first", "pos", "second")
+    return secondary_sort(df, out, "first", "second", partitions).select("first", "pos", "second")
 
 
 def secondary_sort_text_pairs(spark: SparkSession, tables_dir: str, partitions: int = 4, out_dir: str | None = None) -> DataFrame:

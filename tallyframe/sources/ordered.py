@@ -91,3 +91,15 @@ def group_positions(positioned: DataFrame, group: list[str]) -> DataFrame:
     """
     starts = positioned.groupBy(*group).agg(F.min("position").alias("_start"))
     return positioned.join(starts, group).withColumn("pos", F.col("position") - F.col("_start") + 1).drop("_start")
+
+
+def secondary_sort(df: DataFrame, path: str, first: str, second: str, partitions: int, mode: str = "error") -> DataFrame:
+    """Group rows by ``first`` with ``second`` ascending inside each group, written as ordered files.
+
+    Range partitioning on (first, second) keeps every group contiguous and
+    ascending while a very large group may span several files.  Returns
+    ``first, pos, second`` plus the other columns, ``pos`` being the 1-based
+    place inside the group.
+    """
+    ordered = total_sort(df, path, [first, second], partitions, mode)
+    return group_positions(ordered, [first])

@@ -122,3 +122,12 @@ def test_hot_keys_are_exact(log):
 def test_profile_conflicts(profiles):
     got = L.profile_conflicts(profiles).collect()
     assert [(r["user_name"], r["lines"], r["provinces"], r["latest_province"]) for r in got] == [("bob", 2, ["hebei", "hunan"], "hunan")]
+
+
+def test_activity_by_province_operator(log, profiles):
+    assert dict(J.activity_by_province(log, profiles).collect()) == {"henan": 14, "hunan": 3}
+    assert dict(J.activity_by_province(log, profiles, count_profiles=True).collect()) == {"hebei": 1, "henan": 16, "hunan": 4}
+    raw_lookup = profiles.select("user_name", "province", "line_no")
+    last = J.lookup_join(log, raw_lookup, "user_name", order_by="line_no")
+    assert last.count() == 17 and {r["province"] for r in last.filter(F.col("user_name") == "bob").collect()} == {"hunan"}
+    assert J.project(log, [F.col("ip").alias("k"), F.col("user_name").alias("v")]).count() == log.count()
