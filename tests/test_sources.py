@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyframe.operators.validate import reconcile_counts
 from tallyframe.plans.database import pageview_counts_jdbc, pageviews
