@@ -90,6 +90,19 @@ def bench_sort_by_prefix(spark: SparkSession, tables_dir: str, files: int = 16,
     return back.select(_file_number().alias("file"), (F.col("record_no") + 1).alias("pos"), "key", "value")
 
 
+def bench_generate(spark: SparkSession, tables_dir: str, files: int = 8, out_dir: str | None = None) -> DataFrame:
+    """Generate as many benchmark records as ``bench_records`` holds, written as fixed-width files.
+
+    Rows come from the deterministic generator (the same for any
+    partitioning); returns ``position, key, value`` read back from the files.
+    """
+    out = out_dir or scratch_dir(spark, "bench_generate")
+    n = records(spark, tables_dir).count()
+    generated = B.gen_sort_records(spark, n, partitions=files).select("key", "value")
+    write_fixed_records(generated, out)
+    return read_fixed_records(spark, out).select("position", "key", "value")
+
+
 def bench_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Order errors inside and between record files; the records' checksum is written beside them."""
     out = out_dir or scratch_dir(spark, "bench_validate")

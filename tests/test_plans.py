@@ -214,3 +214,11 @@ def test_task_jobs_consistent(spark, sf001):
     assert tasklog.reduce_task_summary(spark, sf001).count() > 0
 
 
+
+
+def test_bench_generate(spark, sf001):
+    n = spark.read.parquet(f"{sf001}/bench_records.parquet").count()
+    out = {r["position"]: r for r in bench.bench_generate(spark, sf001).collect()}
+    assert sorted(out) == list(range(1, n + 1))
+    assert [out[i]["key"].hex().upper() for i in (1, 2)] == ["4A696D47726179524950", "95E0E48262B3EDFE0447"]
+    assert f"{zlib.crc32(bytes(out[3]['key']) + bytes(out[3]['value'])):08x}" == "c2f18395"
