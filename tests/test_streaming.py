@@ -57,3 +57,26 @@ def test_upsert_log_compaction(spark):
     jobs.compact_upserts(spark, f"{root}/log", ["word"], "word string, cnt long", f"{root}/snapshot")
     assert dict(tuple(r) for r in spark.read.parquet(f"{root}/snapshot").collect()) == {"a": 3, "b": 1}
     assert jobs.read_upserts(spark, f"{root}/missing", ["word"], "word string, cnt long").count() == 0
+
+
+def test_replayed_batch_after_a_crash_adds_nothing_twice(spark):
+    root = scratch_dir(spark, "test_stream_replay")
+    schema = "url string, referrer string, access_time long"
+    src, out, ck = f"{root}/landing/*", f"{root}/out", f"{root}/ck"
+    _arrive(spark, spark.createDataFrame([("/a", None, 1), ("/a", None, 2), ("/b", None, 3)], schema), root, 0)
+    jobs.stream_pageview_upsert(spark, src, out, ck)
+    t0 = dt.datetime(2026, 3, 2)
+    log_schema = "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string"
+    lroot = scratch_dir(spark, "test_stream_replay_log")
+    _arrive(spark, spark.createDataFrame([(1, t0, t0, "logs/a", "ann\tlogin\tip1")], log_schema), lroot, 0)
+    jobs.stream_parse_activity_log(spark, f"{lroot}/landing/*", f"{lroot}/out", f"{lroot}/ck")
+    # Remove the last commit marker, as a crash between the write and the commit would.
+    for ckpt in (ck, f"{lroot}/ck"):
+        commits = sorted(int(f) for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit())
+        for name in (str(commits[-1]), f".{commits[-1]}.crc"):
+            if os.path.exists(os.path.join(ckpt, "commits", name)):
+                os.remove(os.path.join(ckpt, "commits", name))
+    jobs.stream_pageview_upsert(spark, src, out, ck)
+    jobs.stream_parse_activity_log(spark, f"{lroot}/landing/*", f"{lroot}/out", f"{lroot}/ck")
+    assert dict(tuple(r) for r in jobs.pageview_table(spark, out).collect()) == {"/a": 2, "/b": 1}
+    assert [r["log_id"] for r in jobs.parsed_log_table(spark, f"{lroot}/out").collect()] == [1]
