@@ -12,7 +12,7 @@ from tallyframe.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("tallyframe-tests", "local[4]", conf)
+    session = build_session("tallyframe-tests", "local[4,2]", conf)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")

@@ -101,3 +101,23 @@ def test_range_sorted_with_many_files_uses_range_partitioner(spark):
         parts = df.rdd.glom().map(lambda rows: [bytes(r["key"]) for r in rows]).collect()
         flat = [k for p in parts for k in p]
         assert flat == sorted(flat) and len(flat) == 3000
+
+
+def test_fixed_writer_survives_a_failed_task_attempt(spark):
+    recs = B.gen_sort_records(spark, 2000, partitions=4).select("key", "value")
+
+    def fail_first_attempt(batches):
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        for i, b in enumerate(batches):
+            yield b
+            if ctx.partitionId() == 1 and ctx.attemptNumber() == 0:
+                raise RuntimeError("injected failure after the first batch")  # made up for the test
+
+    flaky = recs.mapInArrow(fail_first_attempt, recs.schema)
+    out = scratch_dir(spark, "test_fixed_retry")
+    write_fixed_records(flaky, out)
+    back = read_fixed_records(spark, out)
+    assert B.checksum(back).first() == B.checksum(recs).first()
+    assert not os.path.exists(os.path.join(out, "_temporary"))
