@@ -46,6 +46,7 @@ def test_multi_join_override(inputs):
 
 
 def test_parse_pairs(spark):
+    # Made-up pair lines, including malformed and out-of-range ones.
     text = spark.createDataFrame([("b\t2",), ("a\t10",), ("a\t9",), ("a\t9",), ("x",), ("y\t1\t2",), ("z\t12x",), ("w\t2147483648",)], "line string")
     assert sorted(tuple(r) for r in parse_text_pairs(text).collect()) == [("a", 9), ("a", 9), ("a", 10), ("b", 2)]
     ints = spark.createDataFrame([("2 1",), ("-1 5",), ("",), ("2",), ("n/a 3",)], "line string")

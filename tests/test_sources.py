@@ -16,6 +16,7 @@ from tallyframe.sources.sequence import read_sequence_file, write_sequence_file
 
 
 def test_text_round_trip_keeps_empty_and_null_fields(spark):
+    # Made-up rows with an empty and a NULL field.
     df = spark.createDataFrame([("a", "", 1), ("b", None, 2), ("", "x", 3)], "u string, ip string, cnt long")
     out = scratch_dir(spark, "test_text")
     S.write_text_gzip(df, out)
@@ -31,7 +32,7 @@ def test_read_lines_keeps_carriage_return(spark):
     out = scratch_dir(spark, "test_lines")
     os.makedirs(out)
     with open(os.path.join(out, "f.txt"), "wb") as f:
-        f.write(b"a\tb\r\nc\n")
+        f.write(b"a\tb\r\nc\n")  # made-up file with a CRLF line
     assert [r["line"] for r in S.read_lines(spark, out).collect()] == ["a\tb\r", "c"]
 
 
@@ -51,6 +52,7 @@ def test_tag_by_path(spark):
 
 def test_small_files_offsets(spark):
     root = scratch_dir(spark, "test_small")
+    # Made-up small files: two folders share a base name, one file lacks a final newline.
     os.makedirs(os.path.join(root, "d1"))
     os.makedirs(os.path.join(root, "d2"))
     with open(os.path.join(root, "d1", "x.txt"), "wb") as f:
@@ -74,6 +76,7 @@ def test_sequence_file_round_trip_and_range_check(spark):
 
 def test_jdbc_pageviews_and_reconcile(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Made-up access rows.
     access = spark.createDataFrame([("/a", None, 0), ("/b", "/a", 1), ("/a", "/b", 2)], "url string, referrer string, time long")
     write_jdbc(access, url, "Access")
     counts = {r["url"]: r["pageview"] for r in pageview_counts_jdbc(spark, url, partitions=2).collect()}

@@ -17,6 +17,7 @@ def test_parse_and_login_streams_resume_without_repeats(spark):
     root = scratch_dir(spark, "test_stream_log")
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
     schema = "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string"
+    # Made-up log lines, with a short line in the first slice.
     first = [(1, t0, t0, "logs/a", "ann\tlogin\tip1"), (2, t0, t0, "logs/a", "bob\tlogin\tip2"), (3, t0, t0, "logs/a", "short")]
     # A redelivered copy of log 1 arrives in the second slice.
     second = [(1, t0, t0, "logs/a", "ann\tlogin\tip1"), (4, t0, t0 + dt.timedelta(minutes=1), "logs/a", "ann\tlogin\tip3")]
