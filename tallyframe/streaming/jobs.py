@@ -141,9 +141,10 @@ def stream_hourly_action_counts(
 ) -> list[StreamingQuery]:
     """Counts per event-time hour and action; rows more than 2 hours late go to ``out/late``.
 
-    Two queries over the same source: the late-row side table (append) and
-    the windowed counts, upserted per batch as they change; a window's count
-    is final once the watermark passes its end.
+    Three queries over the same source: the late-row side table; the windowed
+    counts, upserted per batch as they change (``hourly_counts_table``); and
+    the closed windows, each emitted once when the watermark passes its end
+    (``final_hourly_counts``).
     """
     delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
     is_late = F.col("logged_at").isNull() | (delay > L.LATE_AFTER_SECONDS * 1_000_000)
@@ -164,7 +165,20 @@ def stream_hourly_action_counts(
         available_now,
         timeout,
     )
-    return [q1, q2]
+    # Append mode emits each window exactly once, when the watermark has
+    # passed its end and its count can no longer change.
+    q3 = _run(
+        counts.writeStream.outputMode("append").foreachBatch(lambda df, i: _write_batch(df, f"{out}/final", i)),
+        f"{checkpoint}/final",
+        available_now,
+        timeout,
+    )
+    return [q1, q2, q3]
+
+
+def final_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Windows already closed by the watermark, each emitted once with its final count."""
+    return read_appends(spark, f"{out}/final", "window_start timestamp, action string, cnt long")
 
 
 def hourly_counts_table(spark: SparkSession, out: str) -> DataFrame:

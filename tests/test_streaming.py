@@ -81,3 +81,26 @@ def test_replayed_batch_after_a_crash_adds_nothing_twice(spark):
     jobs.stream_parse_activity_log(spark, f"{lroot}/landing/*", f"{lroot}/out", f"{lroot}/ck")
     assert dict(tuple(r) for r in jobs.pageview_table(spark, out).collect()) == {"/a": 2, "/b": 1}
     assert [r["log_id"] for r in jobs.parsed_log_table(spark, f"{lroot}/out").collect()] == [1]
+
+
+def test_hourly_counts_emit_closed_windows_once(spark):
+    root = scratch_dir(spark, "test_stream_hourly")
+    schema = "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string"
+    t0 = dt.datetime(2026, 3, 2, 0, 10)
+    hour = dt.timedelta(hours=1)
+    # Made-up log: two rows in hour 0, one row logged 3 hours before it arrived (late).
+    first = [(1, t0, t0, "logs/a", "ann\tlogin\tip1"), (2, t0, t0, "logs/a", "bob\tlogin\tip2"), (3, t0, t0 + 3 * hour, "logs/a", "eve\tlogin\tip3")]
+    # Later arrivals push the watermark past hour 0.
+    second = [(4, t0 + 5 * hour, t0 + 5 * hour, "logs/a", "ann\tlogin\tip1")]
+    src, out, ck = f"{root}/landing/*", f"{root}/out", f"{root}/ck"
+    _arrive(spark, spark.createDataFrame(first, schema), root, 0)
+    jobs.stream_hourly_action_counts(spark, src, out, ck)
+    _arrive(spark, spark.createDataFrame(second, schema), root, 1)
+    jobs.stream_hourly_action_counts(spark, src, out, ck)
+    jobs.stream_hourly_action_counts(spark, src, out, ck)
+    current = {(r["window_start"].hour, r["action"]): r["cnt"] for r in jobs.hourly_counts_table(spark, out).collect()}
+    assert current == {(0, "login"): 2, (5, "login"): 1}
+    final = [(r["window_start"].hour, r["cnt"]) for r in jobs.final_hourly_counts(spark, out).collect()]
+    assert final == [(0, 2)]
+    late = [r["log_id"] for r in jobs.read_appends(spark, f"{out}/late", jobs.PARSED_SCHEMA).collect()]
+    assert late == [3]
