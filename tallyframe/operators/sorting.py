@@ -45,14 +45,26 @@ def parse_int_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def sample_keys(df: DataFrame, key: str, sample_size: int, seed_cols: list[str] | None = None) -> DataFrame:
-    """A repeatable sample of at most ``sample_size`` rows' ``key`` (all rows when fewer).
+    """A repeatable sample of ``min(sample_size, rows)`` keys (all keys when the table is smaller).
 
-    Rows are ranked by a hash of ``seed_cols`` and the lowest ``sample_size``
-    kept: a bounded top-k (per-partition, then merged), never a full sort.
+    Rows are first thinned by a seeded Bernoulli sample of about three times
+    ``sample_size`` rows, then ranked by a hash of ``seed_cols`` and the lowest
+    ``sample_size`` kept.  The final top-k therefore merges at most a few times
+    ``sample_size`` rows in one task, however many partitions the input has.
+    If the thinned sample comes up short, the full input is ranked instead.
     """
     seed_cols = seed_cols or df.columns
+    total = df.count()
+    if total <= sample_size:
+        return df.select(F.col(key).alias("key"))
     h = F.xxhash64(*[F.col(c) for c in seed_cols])
-    return df.select(F.col(key).alias("key"), h.alias("_h")).orderBy("_h", "key").limit(sample_size).select("key")
+    ranked = df.select(F.col(key).alias("key"), h.alias("_h"))
+    fraction = min(1.0, 3.0 * sample_size / total)
+    thinned = ranked.sample(fraction=fraction, seed=20090817) if fraction < 1.0 else ranked
+    picked = thinned.orderBy("_h", "key").limit(sample_size).select("key")
+    if fraction < 1.0 and picked.count() < sample_size:
+        picked = ranked.orderBy("_h", "key").limit(sample_size).select("key")
+    return picked
 
 
 def split_points(df: DataFrame, key: str, n: int, sample_size: int = 100_000, seed_cols: list[str] | None = None) -> DataFrame:

@@ -96,3 +96,13 @@ def test_split_points_exact_on_small_input(spark):
     assert got == {1: 25, 2: 50, 3: 75}
     with pytest.raises(ValueError):
         split_points(keys, "key", 200, 1000)
+
+
+def test_sample_keys_bounded_and_exact_size(spark):
+    from tallyframe.operators.sorting import sample_keys
+
+    df = spark.range(0, 50_000, numPartitions=16).select(F.col("id").alias("key"))
+    s = sample_keys(df, "key", 1000).collect()
+    assert len(s) == 1000 and len({r["key"] for r in s}) == 1000
+    assert sorted(r["key"] for r in s) == sorted(r["key"] for r in sample_keys(df, "key", 1000).collect())
+    assert sample_keys(df, "key", 60_000).count() == 50_000
