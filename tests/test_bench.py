@@ -121,3 +121,14 @@ def test_fixed_writer_survives_a_failed_task_attempt(spark):
     back = read_fixed_records(spark, out)
     assert B.checksum(back).first() == B.checksum(recs).first()
     assert not os.path.exists(os.path.join(out, "_temporary"))
+
+
+def test_random_tables_fill_about_their_byte_budget(spark):
+    budget = 2_000_000
+    t = B.gen_random_bytes(spark, budget, seed=5, key_len=(10, 100), value_len=(0, 1000))
+    total = t.agg(F.sum(F.octet_length("key") + F.octet_length("value"))).first()[0]
+    assert 0.8 * budget <= total <= 1.2 * budget
+    vocab = spark.createDataFrame([(w,) for w in ("ab", "cde", "fghi", "j")], "word string")
+    text = B.gen_random_text(spark, vocab, 200_000, scratch_dir(spark, "test_text_budget"), seed=2)
+    size = text.agg(F.sum(F.octet_length("key") + F.octet_length("value"))).first()[0]
+    assert 0.7 * 200_000 <= size <= 1.3 * 200_000
