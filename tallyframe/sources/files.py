@@ -91,7 +91,9 @@ def read_small_files(spark: SparkSession, paths, offsets: bool = True, glob: str
     offset of the line start) and ``line``.  Files are read whole
     (``binaryFile``), and ``spark.sql.files.maxPartitionBytes`` /
     ``openCostInBytes`` decide how many go in one task.  A final newline does
-    not start an extra line.
+    not start an extra line.  Each file is one row while it is cut into
+    lines, so this reader is for small files (well under 2 GB each); large
+    files belong to ``read_lines``, which splits them across tasks.
     """
     reader = spark.read.format("binaryFile")
     if glob:
