@@ -7,6 +7,8 @@ from tallyframe.functions.text import (
     WHITESPACE,
     delimiter_split,
     field,
+    has_fields,
+    leading_fields,
     split_first,
     strict_int,
     token_runs,
@@ -23,6 +25,8 @@ __all__ = [
     "crc32_halves",
     "delimiter_split",
     "field",
+    "has_fields",
+    "leading_fields",
     "prefix_int",
     "split_first",
     "strict_int",
