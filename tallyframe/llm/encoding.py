@@ -16,13 +16,12 @@ import os
 import re
 import sys
 import types
+from array import array
 from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 
-import numpy as np
-
-CACHE_ENTRIES = 250_000
-"""Distinct pieces a worker remembers before it starts over; it bounds memory, not results."""
+CACHE_ENTRIES = 1_500_000
+"""Distinct pieces a worker remembers, about 200 bytes each; it bounds memory, not results."""
 
 _WORD_START_SPACE = re.compile(r" (?=\S)")
 
@@ -64,6 +63,7 @@ class PieceEncoder:
         self.convert = convert
         self.known = known or {}
         self.cache = dict(self.known)
+        self.older: dict[str, object] = {}  # the half filled before; what is still in use moves on
 
     def _encode(self, pieces: list[str]) -> Iterable[object]:
         return (self.convert(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
@@ -80,15 +80,18 @@ class PieceEncoder:
                 # An empty piece or one that starts with white space: its space belongs to a longer run.
                 if "" in pieces or any(map(str.isspace, {p[0] for p in pieces if p})):
                     cut[i] = _WORD_START_SPACE.split(texts[i])
-        if len(self.cache) > CACHE_ENTRIES + len(self.known):
-            self.cache = dict(self.known)
+        if len(self.cache) > CACHE_ENTRIES // 2 + len(self.known):
+            self.older, self.cache = self.cache, dict(self.known)
+        self.older: dict[str, object] = {}  # the half filled before; what is still in use moves on
         starts = None
         if self.keeps_space:
             starts = list(self._encode([pieces[0] for pieces in cut]))
             cut = [pieces[1:] for pieces in cut]
-        missing = list(set(chain.from_iterable(cut)).difference(self.cache))
-        if missing:
-            self.cache.update(self.values_of(missing))
+        missing = set(chain.from_iterable(cut)).difference(self.cache)
+        again = missing.intersection(self.older)
+        self.cache.update((p, self.older[p]) for p in again)
+        if new := list(missing - again):
+            self.cache.update(self.values_of(new))
         get = self.cache.__getitem__
         out = [list(map(get, pieces)) for pieces in cut]
         return out if starts is None else [[s, *values] for s, values in zip(starts, out, strict=True)]
@@ -102,7 +105,10 @@ def _drops_white_space(spec: dict) -> bool:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 def id_encoder(tokenizer_json: str) -> Callable[[Sequence[str]], list[bytes]]:
