@@ -22,8 +22,8 @@ from tallyframe.llm.shingles import set_keys, shingle_sets, signatures
 from tallyframe.session import scratch_dir
 
 COORDINATES = 64
-DEPTH = 4
-"""Splits after which a bucket is no longer divided; its rows share so many coordinates that all are candidates."""
+FIRST, DEPTH = 2, 4
+"""Splits that every bucket gets, and those after which a bucket is no longer divided; its rows share so many coordinates that all are candidates."""
 BUCKET = 500
 GROUP = 1000
 """Sets compared with each other in one task; larger groups are compared block by block."""
@@ -67,7 +67,7 @@ def _buckets(sets: DataFrame, runs: int) -> DataFrame:
     """(bucket, id, deep) for each set that shares a bucket; ``deep`` marks buckets no longer divided."""
     spark = sets.sparkSession
     open_sets, found = sets.select("id", "paths", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")), None
-    for depth in range(DEPTH):
+    for depth in range(FIRST - 1, DEPTH):
         path = scratch_dir(spark, "bucket-sizes")
         placed = open_sets.withColumn("bucket", F.col("paths")[F.col("run") * DEPTH + depth])
         placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").write.parquet(path)
