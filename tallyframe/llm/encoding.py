@@ -17,12 +17,17 @@ import re
 import sys
 import types
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 CACHE_ENTRIES = 1_500_000
 """Distinct pieces a worker remembers, about 200 bytes each; it bounds memory, not results."""
 
+# Byte-level vocabularies write each byte as one printable character; the others follow from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_PROBES = ["word", "Word.", "école,", "Straße", "ÑANDÚ", "x", "thing."]
+
 _WORD_START_SPACE = re.compile(r" (?=\S)")
 
 
@@ -65,12 +70,32 @@ class PieceEncoder:
         self.cache = dict(self.known)
         self.older: dict[str, object] = {}  # the half filled before; what is still in use moves on
 
-    def _encode(self, pieces: list[str]) -> Iterable[object]:
-        return (self.convert(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+        self.tails = {end: self._whole(["x" + end])[0][len(self._whole(["x"])[0]) :] for end in ".,"}
+        spaced = [" " + p for p in _PROBES] if self.keeps_space else _PROBES
+        self.by_model = [self._word(p) for p in _PROBES] == self._whole(spaced)
+
+    def _whole(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _word(self, piece: str) -> list[int] | None:
+        """Ids of a Latin word after a space, with or without a stop, straight from the library's merge model; None for others.
+
+        Such a word is one token for the splitter and has nothing to normalise but its case.
+        """
+        tail = self.tails.get(piece[-1:])
+        word = piece[:-1] if tail else piece
+        if not word.isalpha() or max(word) >= "\u0130":
+            return None
+        word = " " + word if self.keeps_space else word.lower()
+        ids = [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
+        return ids + tail if tail else ids
 
     def values_of(self, pieces: list[str]) -> dict[str, object]:
         """The converted values of pieces that follow a space, for ``known``."""
-        return dict(zip(pieces, self._encode([" " + p for p in pieces] if self.keeps_space else pieces), strict=True))
+        found = {p: self._word(p) for p in pieces} if self.by_model else dict.fromkeys(pieces)
+        others = [p for p, ids in found.items() if ids is None]
+        found.update(zip(others, self._whole([" " + p for p in others] if self.keeps_space else others), strict=True))
+        return {p: self.convert(ids) for p, ids in found.items()}
 
     def __call__(self, texts: Sequence[str]) -> list[list]:
         """For each text, the converted values of its pieces in order."""
@@ -85,7 +110,7 @@ class PieceEncoder:
         self.older: dict[str, object] = {}  # the half filled before; what is still in use moves on
         starts = None
         if self.keeps_space:
-            starts = list(self._encode([pieces[0] for pieces in cut]))
+            starts = [self.convert(ids) for ids in self._whole([pieces[0] for pieces in cut])]
             cut = [pieces[1:] for pieces in cut]
         missing = set(chain.from_iterable(cut)).difference(self.cache)
         again = missing.intersection(self.older)
