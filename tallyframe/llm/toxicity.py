@@ -23,6 +23,7 @@ from tallyframe.llm.encoding import text_slices, worker_memo
 from tallyframe.llm.links import local_roots
 from tallyframe.llm.shingles import shingle_sets, signatures
 from tallyframe.llm.textbytes import flat
+from tallyframe.session import scratch_dir
 
 TOXIC_TEXTS = 4_000
 CLEAN_TEXTS = 8_000
@@ -76,51 +77,62 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return character_costs(counts)
 
 
-def _telling(words: list[np.ndarray], toxic: np.ndarray, group: np.ndarray) -> tuple[dict[int, float], float]:
-    """Weights of the words and families that tell toxic texts, and the share of toxic texts among those without any.
-
-    ``words`` has the keys of each text's words in rows.  Groups of near copies count as one text.
-    """
-    _, first = np.unique(group, return_index=True)
-    words, toxic = [words[i] for i in first], toxic[first]
-    weights: dict[int, float] = {}
-    if not toxic.any():
-        return weights, 0.0
-    text = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    keys = np.concatenate(words)
-    # So many hits without a clean text come about by chance in one of a hundred vocabularies of this size.
-    chance = math.log(100 * len(np.unique(keys))) / -math.log(toxic.mean() * 0.999)
-    least = max(3, LEAST_SHARE * toxic.sum())
-    open_texts = toxic.copy()
-    weak = []
-    for column in range(keys.shape[1]):
-        key, at = np.unique(keys[:, column], return_inverse=True)
-        # A family is judged by its words that don't tell by themselves.
-        new = ~np.isin(keys[:, :column], list(weights)).any(axis=1)
-        pairs = np.unique(at[new].astype(np.int64) * len(words) + text[new])
-        seen, where = pairs // len(words), pairs % len(words)
-        hits, clean = (np.bincount(seen[m], minlength=len(key)) for m in (toxic[where], ~toxic[where]))
-        weight = (hits + 0.1) / (hits + clean + 0.2)
-        good = (hits >= least) & (weight >= PRECISION) & (key != 0)
+class _Evidence:
+    """In how many toxic texts each word and family stands; groups of near copies count as one text."""
+
+    def __init__(self, words: list[np.ndarray], group: np.ndarray):
+        _, first = np.unique(group, return_index=True)
+        words = [words[i] for i in first]
+        self.texts = len(words)
+        text = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        keys = np.concatenate([*words, np.zeros((0, 1 + len(BEGINNINGS)), np.int64)])
+        self.least = max(3, LEAST_SHARE * len(words))
+        self.keys, self.text = keys, text
+        self.candidates = []
+        for column in range(keys.shape[1]):
+            key = np.unique(keys[:, column])
+            seen, _ = self._held(column, key, np.ones(len(keys), bool))
+            self.candidates.append(key[(np.bincount(seen, minlength=len(key)) >= self.least) & (key != 0)])
+        self.vocabulary = len(np.unique(keys))
+
+    def _held(self, column: int, key: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in ``key``, text) once for each text that holds a key, families only with several words in these rows."""
+        held = np.flatnonzero(rows & np.isin(self.keys[:, column], key))
+        at = np.searchsorted(key, self.keys[held, column])
         if column:
-            variety = np.bincount(np.unique(np.stack([at[new], keys[new, 0]]), axis=1)[0].astype(np.int64), minlength=len(key))
-            good &= variety >= FAMILY
-        sure = good & (hits >= chance)
-        weights.update(zip(key[sure].tolist(), weight[sure].tolist(), strict=True))
-        open_texts[where[sure[seen]]] = False
-        rest = good[seen] & ~sure[seen] & toxic[where]
-        weak.append((key, weight, seen[rest], where[rest]))
-    while True:  # of less certain words, only those that explain texts which nothing else does
-        counted = [np.bincount(seen[open_texts[where]], minlength=len(key)) for key, _, seen, where in weak]
-        best = max(range(len(weak)), key=lambda i: counted[i].max(initial=0))
-        if counted[best].max(initial=0) < least:
-            break
-        key, weight, seen, where = weak[best]
-        at = counted[best].argmax()
-        weights[int(key[at])] = float(weight[at])
-        open_texts[where[seen == at]] = False
-    untold = np.bincount(text, np.isin(keys, list(weights)).any(axis=1), len(words)) == 0
-    return weights, float(min(0.5, (toxic[untold].sum() + 0.1) / (untold.sum() + 1)))
+            word = np.unique(self.keys[held, 0], return_inverse=True)[1]
+            variety = np.bincount(np.unique(at * (len(held) + 1) + word) // (len(held) + 1), minlength=len(key))
+            held, at = held[variety[at] >= FAMILY], at[variety[at] >= FAMILY]
+        pairs = np.unique(at * (self.texts + 1) + self.text[held])
+        return pairs // (self.texts + 1), pairs % (self.texts + 1)
+
+    def weigh(self, clean: dict[int, int], clean_texts: int) -> tuple[dict[int, float], float]:
+        """Weights of what hardly ever stands in clean texts, and the share of toxic texts among those without any of it."""
+        # So many hits without a clean text come about by chance in one of a hundred vocabularies of this size.
+        chance = math.log(100 * max(self.vocabulary, 1)) / -math.log(0.999 * self.texts / max(self.texts + clean_texts, 1) + 1e-9)
+        weights: dict[int, float] = {}
+        untold = np.ones(self.texts, bool)
+        weak = []
+        for column, key in enumerate(self.candidates):
+            # A family is judged by its words that don't tell by themselves.
+            seen, where = self._held(column, key, ~np.isin(self.keys[:, :column], list(weights)).any(axis=1))
+            hits = np.bincount(seen, minlength=len(key))
+            weight = (hits + 0.1) / (hits + np.array([clean.get(k, 0) for k in key.tolist()], np.int64) + 0.2)
+            sure = (weight >= PRECISION) & (hits >= chance)
+            weights.update(zip(key[sure].tolist(), weight[sure].tolist(), strict=True))
+            untold[where[sure[seen]]] = False
+            rest = ((weight >= PRECISION) & ~sure)[seen]
+            weak.append((key, weight, seen[rest], where[rest]))
+        while True:  # of less certain words, only those that explain texts which nothing else does
+            counted = [np.bincount(seen[untold[where]], minlength=len(key)) for key, _, seen, where in weak]
+            best = max(range(len(weak)), key=lambda i: counted[i].max(initial=0))
+            if counted[best].max(initial=0) < self.least:
+                break
+            key, weight, seen, where = weak[best]
+            at = counted[best].argmax()
+            weights[int(key[at])] = float(weight[at])
+            untold[where[seen == at]] = False
+        return weights, float(min(0.5, (untold.sum() + 0.1) / (untold.sum() + clean_texts + 1)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -147,17 +159,33 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                 signature = signatures(*shingle_sets(pa.array(texts, pa.string())), 16)
                 yield pa.RecordBatch.from_arrays([labels, pa.array(words, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary())], ["label", "words", "signature"])
 
-    rows = examples.select("label", "text").mapInArrow(describe, "label int, words binary, signature binary").toArrow()
+    path = scratch_dir(docs.sparkSession, "labelled-words")
+    examples.select("label", "text").mapInArrow(describe, "label int, words binary, signature binary").write.parquet(path)
+    described = docs.sparkSession.read.parquet(path)
+    rows = described.where("label = 1").select("words", "signature").toArrow()
     words = [np.frombuffer(w, np.int64).reshape(-1, 1 + len(BEGINNINGS)) for w in rows.column("words").to_pylist()]
     bands = np.array([np.frombuffer(s, np.uint64) for s in rows.column("signature").to_pylist()], np.uint64).reshape(-1, 8)
-    toxic = rows.column("label").to_numpy() == 1
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for band in bands.T:  # texts that share two of sixteen MinHash values side by side are taken for near copies
         _, first, same = np.unique(band, return_index=True, return_inverse=True)
         a.append(np.arange(len(band)))
         b.append(first[same])
-    weights, base = _telling(words, toxic, local_roots(len(words), np.concatenate(a), np.concatenate(b)))
-    return ToxicityModel(costs, weights, base)
+    evidence = _Evidence(words, local_roots(len(words), np.concatenate(a), np.concatenate(b)))
+    wanted = docs.sparkSession.sparkContext.broadcast(np.unique(np.concatenate(evidence.candidates)))
+
+    def count(batches):
+        total, texts = np.zeros(len(wanted.value) + 1, np.int64), 0
+        for batch in batches:
+            for held in batch.column(0).to_pylist():
+                total[:-1] += np.isin(wanted.value, np.frombuffer(held, np.int64))
+                texts += 1
+        found = np.flatnonzero(total)
+        keys = pa.array([*wanted.value[found].tolist(), None], pa.int64())  # the null key counts texts
+        yield pa.RecordBatch.from_arrays([keys, pa.array([*total[found].tolist(), texts], pa.int64())], ["key", "n"])
+
+    counted = described.where("label = 0").select("words").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()
+    clean = {r.key: r.n for r in counted}
+    return ToxicityModel(costs, *evidence.weigh(clean, clean.pop(None, 0)))
 
 
 class _Scores(dict):
