@@ -104,5 +104,10 @@ def words_of(token: str, costs: np.ndarray) -> set[str]:
 
 
 def spaced_tokens(text: str) -> list[str]:
-    """Single characters in a row, such as ``i d i o t``, as one token each."""
-    return ["".join(m.split()) for m in _SPACED.findall(text)]
+    """Single characters in a row, such as ``i d i o t``, as one token each.
+
+    The first or last may be a word of its own, as in ``a m o r o n``, so each
+    row is also given without it.
+    """
+    rows = ["".join(m.split()) for m in _SPACED.findall(text)]
+    return [token for row in rows for token in (row, row[1:], row[:-1])]
