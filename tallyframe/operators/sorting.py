@@ -85,15 +85,3 @@ def split_points(df: DataFrame, key: str, n: int, sample_size: int = 100_000, se
         "idx", F.floor((F.col("idx") * F.lit(2 * m) + F.lit(n)) / F.lit(2 * n)).cast("long").alias("_i")
     )
     return wanted.join(ranked, "_i").select(F.col("idx").cast("int"), "key")
-
-
-def assign_ranges(df: DataFrame, key: str, boundaries: DataFrame, out: str = "range") -> DataFrame:
-    """Add ``out``: the number of boundaries not greater than ``key`` (0..n-1).
-
-    The boundaries (n-1 rows) are collected into one array literal broadcast
-    with the plan; their count is the number of output ranges, a parameter.
-    """
-    bounds = [r["key"] for r in boundaries.orderBy("idx").collect()]
-    arr = F.array(*[F.lit(bytes(b)) for b in bounds]) if bounds else F.array().cast("array<binary>")
-    cnt = F.aggregate(arr, F.lit(0), lambda acc, b: acc + F.when(F.col(key) >= b, 1).otherwise(0))
-    return df.withColumn(out, cnt.cast("int"))

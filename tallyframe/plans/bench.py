@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import bench as B
-from tallyframe.operators.sorting import assign_ranges, split_points
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import write_text
-from tallyframe.sources.fixed import read_fixed_records, sample_fixed_records, write_fixed_records
+from tallyframe.sources.fixed import read_fixed_records, write_fixed_records
 from tallyframe.sources.tables import load_table
 
 
@@ -18,45 +17,28 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "bench_records")
 
 
-# Up to this many output files a record's range is found by comparing it with
-# every boundary; beyond it the range partitioner's binary search is used.
-LINEAR_ROUTING_FILES = 512
+def range_sorted(recs: DataFrame, files: int) -> DataFrame:
+    """Records in ``files`` ascending ranges, sorted by unsigned key bytes and then by value.
 
-
-def range_sorted(recs: DataFrame, files: int, sample_size: int = 100_000, sample: DataFrame | None = None) -> DataFrame:
-    """Route records to ``files`` key ranges chosen from a bounded key sample, each range sorted by key.
-
-    The boundaries are computed once (one bounded top-k over hashed rows of
-    ``recs``, or of a cheaper ``sample`` of it when given), the
-    range of each record is a comparison against the n-1 boundary keys, and
-    ``repartitionById`` sends range i to partition i, so partition and file
-    order equal key order.
+    The value takes part in the ranges, so a key that fills more than a file is
+    spread over several.
     """
-    if files > LINEAR_ROUTING_FILES:
-        # Spark's range partitioner samples the keys itself and binary-searches
-        # its bounds, which scales to many thousands of output files.
-        return recs.select("key", "value").repartitionByRange(files, "key").sortWithinPartitions("key")
-    source = recs if sample is None else sample
-    bounds = split_points(source, "key", files, sample_size, seed_cols=["key", "value"])
-    routed = assign_ranges(recs.select("key", "value"), "key", bounds, "_file")
-    return routed.repartitionById(files, F.col("_file")).sortWithinPartitions("key").select("key", "value")
+    return recs.select("key", "value").repartitionByRange(files, "key", "value").sortWithinPartitions("key", "value")
 
 
 def bench_sort(
     spark: SparkSession,
     tables_dir: str,
     files: int = 8,
-    sample_size: int = 100_000,
     replication: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Globally sort records by unsigned key bytes into ``files`` fixed-width part files.
 
-    Boundaries come from a bounded key sample taken inside the run; the
-    output is read back to give each record its global ``position``.
+    Boundaries come from a sample of the records; the output is read back to give each record its global ``position``.
     """
     out = out_dir or scratch_dir(spark, "bench_sort")
-    sorted_recs = range_sorted(records(spark, tables_dir).select("key", "value"), files, sample_size)
+    sorted_recs = range_sorted(records(spark, tables_dir).select("key", "value"), files)
     write_fixed_records(sorted_recs, out, replication=replication)
     back = read_fixed_records(spark, out)
     return back.select("position", _file_number().alias("file"), "key", "value")
@@ -66,9 +48,9 @@ def _file_number():
     return F.regexp_extract(F.col("file_name"), r"part-r-(\d+)", 1).cast("int")
 
 
-def sort_records(records_df: DataFrame, path: str, files: int, sample: DataFrame | None = None, replication: int | None = None) -> None:
+def sort_records(records_df: DataFrame, path: str, files: int, replication: int | None = None) -> None:
     """Write ``records_df`` (key, value) globally sorted by unsigned key bytes into ``files`` fixed-width files."""
-    write_fixed_records(range_sorted(records_df.select("key", "value"), files, sample=sample), path, replication=replication)
+    write_fixed_records(range_sorted(records_df.select("key", "value"), files), path, replication=replication)
 
 
 def prefix_routed(records_df: DataFrame, files: int) -> DataFrame:
@@ -118,10 +100,10 @@ def bench_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.checksum(records(spark, tables_dir))
 
 
-def bench_write_metrics(spark: SparkSession, tables_dir: str, files: int = 8, sample_size: int = 100_000, out_dir: str | None = None) -> DataFrame:
+def bench_write_metrics(spark: SparkSession, tables_dir: str, files: int = 8, out_dir: str | None = None) -> DataFrame:
     """Sort and write the records, reporting records, bytes and checksum gathered during the write."""
     out = out_dir or scratch_dir(spark, "bench_write_metrics")
-    sorted_recs = range_sorted(records(spark, tables_dir).select("key", "value"), files, sample_size)
+    sorted_recs = range_sorted(records(spark, tables_dir).select("key", "value"), files)
     observed, obs = B.observe_write_metrics(sorted_recs)
     write_fixed_records(observed, out)
     return B.metrics_frame(spark, obs)
@@ -159,12 +141,12 @@ UNION ALL
 SELECT 'between' AS kind, file_name, first_no AS record_no, prev_key, first_key AS key FROM b WHERE first_key < prev_key"""
 
 
-def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int = 8, sample_size: int = 100_000) -> dict:
+def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int = 8) -> dict:
     """Generate, sort and validate ``n`` benchmark records; return timings and checks.
 
     Three phases, each reading the previous one's files: generation writes
-    fixed-width input files; the sort samples range boundaries from the start
-    of a few input splits, then reads, sorts and writes ``files`` output files;
+    fixed-width input files; the sort samples range boundaries, then
+    reads, sorts and writes ``files`` output files;
     validation reads the output back.
     Record counts and checksums are gathered while writing, so the sort's
     checksum check needs no extra pass over the data.
@@ -176,8 +158,7 @@ def sort_benchmark(spark: SparkSession, n: int | str, out_dir: str, files: int =
     write_fixed_records(generated, f"{out_dir}/input")
     t1 = time.perf_counter()
     recs = read_fixed_records(spark, f"{out_dir}/input").select("key", "value")
-    sample = sample_fixed_records(spark, f"{out_dir}/input", sample_size).select("key", "value")
-    sorted_recs, sort_obs = B.observe_write_metrics(range_sorted(recs, files, sample_size, sample))
+    sorted_recs, sort_obs = B.observe_write_metrics(range_sorted(recs, files))
     write_fixed_records(sorted_recs, f"{out_dir}/output")
     t2 = time.perf_counter()
     back = read_fixed_records(spark, f"{out_dir}/output")

@@ -57,8 +57,8 @@ FROM (SELECT unnest({tokens}) AS word FROM corpus_lines) GROUP BY word"""
 # Job-history lines: event word, attribute names and values of complete pairs.
 HISTORY = """history AS (
   SELECT job_id, seq, event,
-         regexp_extract_all(tail, '([^=]+)="([^"]*)" *', 1) AS n,
-         regexp_extract_all(tail, '([^=]+)="([^"]*)" *', 2) AS v
+         regexp_extract_all(tail, '(?:^|\\s)(\\w+)="([^"]*)"', 1) AS n,
+         regexp_extract_all(tail, '(?:^|\\s)(\\w+)="([^"]*)"', 2) AS v
   FROM (SELECT job_id, seq,
                CASE WHEN strpos(line, ' ') = 0 THEN line ELSE substr(line, 1, strpos(line, ' ') - 1) END AS event,
                CASE WHEN strpos(line, ' ') = 0 THEN '' ELSE substr(line, strpos(line, ' ') + 1) END AS tail
@@ -81,8 +81,8 @@ _COUNTERS = attr_sql("COUNTERS")
 _BYTES = (
     "TRY_CAST(" + attr_sql(
         "File Systems.HDFS bytes written",
-        f"regexp_extract_all({_COUNTERS}, '([^:]+):([^,]*),?', 1)",
-        f"regexp_extract_all({_COUNTERS}, '([^:]+):([^,]*),?', 2)",
+        f"regexp_extract_all({_COUNTERS}, '(?:^|,)([^:,]+):([^,]*)', 1)",
+        f"regexp_extract_all({_COUNTERS}, '(?:^|,)([^:,]+):([^,]*)', 2)",
     ) + " AS BIGINT)"
 )
 _START, _FINISH = attr_sql("START_TIME"), attr_sql("FINISH_TIME")

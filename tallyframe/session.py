@@ -51,3 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tallyframe/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the cluster's default where it names none, as Spark's own readers resolve it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()

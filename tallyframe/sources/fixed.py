@@ -14,6 +14,7 @@ A file whose size is not a multiple of the record length fails the read.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from tallyframe.session import qualified_path
+
 FORMAT = "tallyframe_fixed_records"
 READ_SCHEMA = "file_name string, file_index int, record_no long, position long, key binary, value binary"
 
@@ -32,7 +35,7 @@ READ_SCHEMA = "file_name string, file_index int, record_no long, position long,
 def _fs(path: str, replication: int | None = None):
     from pyarrow import fs
 
-    uri = path if "://" in path or path.startswith("file:") else "file://" + path
+    uri = re.sub(r"^s3[an]:", "s3:", path)
     if replication and uri.startswith("hdfs://"):
         sep = "&" if "?" in uri else "?"
         uri = f"{uri}{sep}replication={int(replication)}"
@@ -62,8 +65,8 @@ class _Reader(DataSourceReader):
         self.split_bytes = int(options.get("splitBytes", 64 * 1024 * 1024))
         self.batch_records = int(options.get("batchRecords", 65536))
         # Sampling mode: read only the first records of a few evenly spaced splits.
-        self.sample_records = int(options.get("sampleRecords", 0))
-        self.sample_splits = int(options.get("sampleSplits", 10))
+
+
 
     def partitions(self):
         from pyarrow import fs
@@ -85,13 +88,6 @@ class _Reader(DataSourceReader):
                 length = min(step, f.size - start)
                 splits.append(_Split(f.path, f.base_name, idx, start // rec, before, start, length))
             before += f.size // rec
-        if self.sample_records and splits:
-            k = min(self.sample_splits, len(splits))
-            per = -(-self.sample_records // k)
-            picked = [splits[(i * len(splits)) // k] for i in range(k)]
-            for sp in picked:
-                sp.length = min(sp.length, per * rec)
-            splits = picked
         return splits or [_Split("", "", -1, 0, 0, 0, 0)]
 
     def read(self, split: _Split):
@@ -235,24 +231,7 @@ def read_fixed_records(spark: SparkSession, path: str, key_len: int = 10, value_
     r = spark.read.format(FORMAT).option("keyLength", key_len).option("valueLength", value_len)
     if split_bytes:
         r = r.option("splitBytes", split_bytes)
-    return r.load(path)
-
-
-def sample_fixed_records(spark: SparkSession, path: str, records: int = 100_000, splits: int = 10, key_len: int = 10, value_len: int = 90) -> DataFrame:
-    """About ``records`` records read from the start of ``splits`` evenly spaced input splits.
-
-    A cheap sample for choosing range boundaries: it reads ``records`` records,
-    not the whole input.
-    """
-    register(spark)
-    return (
-        spark.read.format(FORMAT)
-        .option("keyLength", key_len)
-        .option("valueLength", value_len)
-        .option("sampleRecords", records)
-        .option("sampleSplits", splits)
-        .load(path)
-    )
+    return r.load(qualified_path(spark, path))
 
 
 def write_fixed_records(
@@ -270,6 +249,7 @@ def write_fixed_records(
     ``replication`` sets the HDFS replication factor of the part files (for
     example 1 for benchmark output); other file systems ignore it.
     """
+    path = qualified_path(df.sparkSession, path)
     filesystem, root = _fs(path)
     if filesystem.get_file_info(root).type != 0:
         raise FileExistsError(f"output folder already exists: {path}")

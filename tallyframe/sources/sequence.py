@@ -56,7 +56,8 @@ def write_sequence_file(df: DataFrame, path: str, key: str, value: str, key_type
         pairs = checked.rdd.map(lambda r: (bytearray(r[0]) if key_type == "binary" else r[0], bytearray(r[1]) if value_type == "binary" else r[1]))
     else:
         pairs = checked.rdd.map(lambda r: (r[0], r[1]))
-    pairs.saveAsSequenceFile(path)
+    # Declared classes, since none can be inferred from an empty frame.
+    pairs.saveAsHadoopFile(path, "org.apache.hadoop.mapred.SequenceFileOutputFormat", keyClass=_WRITABLES[key_type], valueClass=_WRITABLES[value_type])
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str, value: str, key_type: str, value_type: str) -> DataFrame:

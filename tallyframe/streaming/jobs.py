@@ -12,9 +12,9 @@ any point:
   resolves the latest value per key.  ``compact_upserts`` folds the log into
   one snapshot for readers that want a plain table.
 
-Redelivered log lines share ``log_id`` and ``received_at``; they are removed
-by a watermarked de-duplication, so the de-duplication state only spans the
-watermark delay, and a copy arriving later than that is dropped as late.
+Redelivered log lines share ``log_id`` and ``received_at``.  Each batch leaves out
+the ids already stored for its own arrival dates, so a copy is found however
+late it comes, and a first delivery is never dropped for being late.
 """
 
 from __future__ import annotations
@@ -29,12 +29,6 @@ from tallyframe.sources.tables import SCHEMAS
 from tallyframe.functions.text import tokens
 from tallyframe.plans.sqltext import LOG_READING
 
-# How far arrival may run ahead before a redelivered copy counts as late.
-DEDUP_DELAY = "1 hour"
-# Event-time slack of the hourly counts; rows later than 2 hours are set aside first.
-WINDOW_DELAY = "3 hours"
-
-
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files arriving under ``source`` (globs allowed), with the table's schema."""
     r = spark.readStream.schema(SCHEMAS[table])
@@ -48,7 +42,9 @@ def _run(query_writer, checkpoint: str, available_now: bool, timeout: float | No
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     q = w.start()
     if available_now:
-        q.awaitTermination(timeout)
+        if not q.awaitTermination(timeout) and timeout is not None:
+            q.stop()
+            raise TimeoutError(f"the stream was stopped after {timeout} s with input left; run it again to go on")
         if q.exception():
             raise q.exception()
     return q
@@ -92,9 +88,18 @@ PARSED_SCHEMA = "log_id long, user_name string, action string, ip string, logged
 QUARANTINE_SCHEMA = "log_id long, line string, reason string"
 
 
-def _deduped_log(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    raw = read_stream(spark, source, "activity_log", files_per_batch)
-    return raw.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["log_id", "received_at"])
+IDS_SCHEMA = "log_id long, received_at timestamp, day date"
+
+
+def _new_lines(df: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """The batch's lines that no other batch has stored, once each; their ids are stored under ``out/ids``."""
+    spark = df.sparkSession
+    dated = df.dropDuplicates(["log_id"]).withColumn("day", F.to_date("received_at"))
+    days = [r["day"] for r in dated.select("day").distinct().collect()]
+    stored = _read_log(spark, f"{out}/ids", IDS_SCHEMA).filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+    new = dated.join(stored.select("log_id"), "log_id", "left_anti").persist()
+    new.select("log_id", "received_at", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/ids/batch_id={batch_id}")
+    return new
 
 
 def stream_parse_activity_log(
@@ -103,14 +108,14 @@ def stream_parse_activity_log(
     """Ingest arriving activity lines once each: parsed rows to ``out/parsed``, short lines to ``out/quarantine``."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        parsed = L.parse_log_lines(df)
+        new = _new_lines(df, out, batch_id)
+        parsed = L.parse_log_lines(new)
         _write_batch(parsed.filter(F.col("fields_ok")).select(*PARSED_SCHEMA_COLS), f"{out}/parsed", batch_id)
         bad = parsed.filter(~F.col("fields_ok"))
         _write_batch(bad.select("log_id", "line", L.quarantine_reason(F.col("line")).alias("reason")), f"{out}/quarantine", batch_id)
-        df.unpersist()
+        new.unpersist()
 
-    writer = _deduped_log(spark, source, files_per_batch).writeStream.foreachBatch(batch)
+    writer = read_stream(spark, source, "activity_log", files_per_batch).writeStream.foreachBatch(batch)
     return _run(writer, checkpoint, available_now, timeout)
 
 
@@ -124,65 +129,58 @@ def parsed_log_table(spark: SparkSession, out: str) -> DataFrame:
 def stream_logins_per_user(
     spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
 ) -> StreamingQuery:
-    """Keep login counts per user current: each batch upserts the users whose count changed."""
-    parsed = L.parse_log_lines(_deduped_log(spark, source, files_per_batch))
-    logins = parsed.filter(F.col("fields_ok") & (F.col("action") == L.LOGIN))
-    counts = logins.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: _write_batch(df, out, i))
-    return _run(writer, checkpoint, available_now, timeout)
+    """Keep login counts per user current: each batch adds the logins of its new lines."""
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        new = _new_lines(df, out, batch_id)
+        logins = L.parse_log_lines(new).filter(F.col("fields_ok") & (F.col("action") == L.LOGIN))
+        _write_batch(logins.groupBy("user_name").agg(F.count(F.lit(1)).alias("cnt")), f"{out}/counts", batch_id)
+        new.unpersist()
+
+    return _run(read_stream(spark, source, "activity_log", files_per_batch).writeStream.foreachBatch(batch), checkpoint, available_now, timeout)
+
+
+def read_sums(spark: SparkSession, path: str, key: list[str], value: str, schema: str) -> DataFrame:
+    """The current table of per-batch increments: the sum of ``value`` for each key."""
+    return read_appends(spark, path, schema).groupBy(*key).agg(F.sum(value).cast("long").alias(value))
 
 
 def logins_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_upserts(spark, out, ["user_name"], "user_name string, cnt long")
+    return read_sums(spark, f"{out}/counts", ["user_name"], "cnt", "user_name string, cnt long")
 
 
 def stream_hourly_action_counts(
     spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None, timeout: float | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Counts per event-time hour and action; rows more than 2 hours late go to ``out/late``.
 
-    Three queries over the same source: the late-row side table; the windowed
-    counts, upserted per batch as they change (``hourly_counts_table``); and
-    the closed windows, each emitted once when the watermark passes its end
-    (``final_hourly_counts``).
+    Each batch adds the counts of its new lines (``hourly_counts_table``).  An
+    hour is closed once lines arrive over 2 hours after its end
+    (``final_hourly_counts``), whatever times other lines are stamped with.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
     is_late = F.col("logged_at").isNull() | (delay > L.LATE_AFTER_SECONDS * 1_000_000)
 
-    late = L.parse_log_lines(_deduped_log(spark, source, files_per_batch)).filter(F.col("fields_ok") & is_late)
-    late = late.select(*PARSED_SCHEMA_COLS)
-    q1 = _run(late.writeStream.foreachBatch(lambda df, i: _write_batch(df, f"{out}/late", i)), f"{checkpoint}/late", available_now, timeout)
-    # On-time rows are de-duplicated under the event-time watermark itself
-    # (one watermark per query): copies share logged_at as well as log_id.
-    raw = read_stream(spark, source, "activity_log", files_per_batch).filter(~is_late)
-    ontime = raw.withWatermark("logged_at", WINDOW_DELAY).dropDuplicates(["log_id", "logged_at"])
-    ontime = L.parse_log_lines(ontime).filter(F.col("fields_ok"))
-    counts = ontime.groupBy(F.window("logged_at", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.select(F.col("w.start").alias("window_start"), "action", "cnt")
-    q2 = _run(
-        counts.writeStream.outputMode("update").foreachBatch(lambda df, i: _write_batch(df, f"{out}/counts", i)),
-        f"{checkpoint}/counts",
-        available_now,
-        timeout,
-    )
-    # Append mode emits each window exactly once, when the watermark has
-    # passed its end and its count can no longer change.
-    q3 = _run(
-        counts.writeStream.outputMode("append").foreachBatch(lambda df, i: _write_batch(df, f"{out}/final", i)),
-        f"{checkpoint}/final",
-        available_now,
-        timeout,
-    )
-    return [q1, q2, q3]
+    def batch(df: DataFrame, batch_id: int) -> None:
+        new = _new_lines(df, out, batch_id)
+        parsed = L.parse_log_lines(new).filter(F.col("fields_ok"))
+        _write_batch(parsed.filter(is_late).select(*PARSED_SCHEMA_COLS), f"{out}/late", batch_id)
+        counts = parsed.filter(~is_late).groupBy(F.window("logged_at", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("cnt"))
+        _write_batch(counts.select(F.col("w.start").alias("window_start"), "action", "cnt"), f"{out}/counts", batch_id)
+        new.unpersist()
+
+    return _run(read_stream(spark, source, "activity_log", files_per_batch).writeStream.foreachBatch(batch), checkpoint, available_now, timeout)
 
 
 def final_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Windows already closed by the watermark, each emitted once with its final count."""
-    return read_appends(spark, f"{out}/final", "window_start timestamp, action string, cnt long")
+    """The hours whose lines have all had 2 hours to arrive, by the latest arrival so far."""
+    latest = read_appends(spark, f"{out}/ids", IDS_SCHEMA).agg(F.max("received_at").alias("latest"))
+    closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.make_dt_interval(secs=F.lit(L.LATE_AFTER_SECONDS)) < F.col("latest")
+    return hourly_counts_table(spark, out).join(F.broadcast(latest), closed).drop("latest")
 
 
 def hourly_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_upserts(spark, f"{out}/counts", ["window_start", "action"], "window_start timestamp, action string, cnt long")
+    return read_sums(spark, f"{out}/counts", ["window_start", "action"], "cnt", "window_start timestamp, action string, cnt long")
 
 
 def stream_pageview_upsert(
@@ -199,8 +197,7 @@ def stream_pageview_upsert(
 
 def pageview_table(spark: SparkSession, out: str) -> DataFrame:
     """Current pageview per url: the sum of the per-batch increments."""
-    log = read_appends(spark, out, "url string, pageview long")
-    return log.groupBy("url").agg(F.sum("pageview").cast("long").alias("pageview"))
+    return read_sums(spark, out, ["url"], "pageview", "url string, pageview long")
 
 
 def stream_word_count(

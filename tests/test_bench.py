@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import bench as B
+from tallyframe.plans.bench import range_sorted
 from tallyframe.session import scratch_dir
 from tallyframe.sources.fixed import read_fixed_records, write_fixed_records
 
@@ -91,16 +92,14 @@ def test_random_tables(spark):
     assert text and all(r["value"].endswith(" ") and set(r["value"].split()) <= {"alpha", "beta", "gamma"} for r in text)
 
 
-def test_range_sorted_with_many_files_uses_range_partitioner(spark):
-    from tallyframe.plans.bench import LINEAR_ROUTING_FILES, range_sorted
-
+def test_range_sorted_splits_one_repeated_key_and_takes_few_records(spark):
     recs = B.gen_sort_records(spark, 3000).select("key", "value")
-    few = range_sorted(recs, 4)
-    many = range_sorted(recs, LINEAR_ROUTING_FILES + 1)
-    for df in (few, many):
-        parts = df.rdd.glom().map(lambda rows: [bytes(r["key"]) for r in rows]).collect()
-        flat = [k for p in parts for k in p]
-        assert flat == sorted(flat) and len(flat) == 3000
+    one_key = recs.select(F.lit(b"0123456789").alias("key"), "value")
+    for rows, least in ((recs, 300), (recs.orderBy("key"), 300), (one_key, 300), (recs.limit(5), 0), (recs.limit(0), 0)):
+        parts = range_sorted(rows, 4).rdd.map(lambda r: (bytes(r[0]), bytes(r[1]))).glom().collect()
+        flat = [r for part in parts for r in part]
+        assert flat == sorted(flat) and len(flat) == rows.count()
+        assert min(map(len, parts), default=0) >= least
 
 
 def test_fixed_writer_survives_a_failed_task_attempt(spark):

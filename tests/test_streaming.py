@@ -104,3 +104,24 @@ def test_hourly_counts_emit_closed_windows_once(spark):
     assert final == [(0, 2)]
     late = [r["log_id"] for r in jobs.read_appends(spark, f"{out}/late", jobs.PARSED_SCHEMA).collect()]
     assert late == [3]
+
+
+def test_lines_that_land_late_or_carry_future_stamps_cost_no_rows(spark):
+    root = scratch_dir(spark, "test_stream_disorder")
+    schema = "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string"
+    t0, day = dt.datetime(2026, 3, 3, 0, 10), dt.timedelta(days=1)
+    # Made-up log: one stamp is two days ahead, and the last file lands a day late with a copy in it.
+    slices = [
+        [(1, t0 + 2 * day, t0, "logs/a", "ann\tlogin\tip1"), (2, t0, t0, "logs/a", "bob\tlogin\tip2")],
+        [(3, t0 + day, t0 + day, "logs/a", "bob\tlogin\tip2")],
+        [(4, t0, t0, "logs/a", "eve\tlogin\tip3"), (2, t0, t0, "logs/a", "bob\tlogin\tip2")],
+    ]
+    src, out, ck = f"{root}/landing/*", f"{root}/out", f"{root}/ck"
+    for i, rows in enumerate(slices):
+        _arrive(spark, spark.createDataFrame(rows, schema), root, i)
+        for job in (jobs.stream_parse_activity_log, jobs.stream_logins_per_user, jobs.stream_hourly_action_counts):
+            job(spark, src, f"{out}/{job.__name__}", f"{ck}/{job.__name__}")
+    assert sorted(r["log_id"] for r in jobs.parsed_log_table(spark, f"{out}/stream_parse_activity_log").collect()) == [1, 2, 3, 4]
+    assert {tuple(r) for r in jobs.logins_table(spark, f"{out}/stream_logins_per_user").collect()} == {("ann", 1), ("bob", 2), ("eve", 1)}
+    counts = {r["window_start"].day: r["cnt"] for r in jobs.hourly_counts_table(spark, f"{out}/stream_hourly_action_counts").collect()}
+    assert counts == {3: 2, 4: 1, 5: 1}
