@@ -30,6 +30,8 @@ MASKS = "*#%?"
 _EDGES = re.compile(r"^[^\w@$!|+(<€£*#]+|[\W_]{2,}$|^[\W_]{2,}|[^\w$@+|]$")
 _SUSPECT = re.compile(r"[^\W\d_](?:.*[^\w'’]|.*[\d_])|[^\w'’\"-].*[^\W\d_]|\d.*[^\W\d_]|([^\W\d_])\1\1|[a-z].*[а-яі]|[а-яі].*[a-z]", re.S)
 _SPACED = re.compile(r"(?<!\S)\S(?:\s\S){3,}(?!\S)")
+_TRIPLE = re.compile(r"(.)\1\1")
+_PLAIN_ACCENTS = {c: unicodedata.normalize("NFKD", chr(c))[0] for c in range(0xC0, 0x250)}
 _WORD = re.compile(r"[^\W\d_]+")
 
 _CODES = np.zeros(256, np.int32)
@@ -94,6 +96,9 @@ def restore(token: str, costs: np.ndarray) -> str:
 def words_of(token: str, costs: np.ndarray) -> set[str]:
     """The words in a token without white space, as written and, if it looks disguised, as restored."""
     token = token.lower()
+    plain = token.rstrip(".,;:!?)'\"*#%&")
+    if plain.isalpha() and max(plain) < "\u0250" and not _TRIPLE.search(plain):  # nothing to restore, as in nearly all tokens
+        return {plain} if plain.isascii() else {plain, plain.translate(_PLAIN_ACCENTS)}
     words = set(_WORD.findall(token))
     core = _EDGES.sub("", _EDGES.sub("", token))
     if _SUSPECT.search(core):

@@ -35,29 +35,39 @@ FAMILY = 3
 LEAST_SHARE = 0.01
 """Share of the toxic texts that must hold a word for it to be learned."""
 PRECISION = 0.8
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 1_000_000
+"""Tokens whose score a worker remembers, about 150 bytes each."""
 
 
 def _key(word: str) -> int:
     return int.from_bytes(hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def _names(word: str) -> tuple[str, ...]:
+    """The word itself and its families, named by their beginning and a hyphen; empty where the word is too short."""
+    return (word, *(word[:n] + "-" if len(word) > n else "" for n in BEGINNINGS))
+
+
 def _keys(word: str) -> tuple[int, ...]:
-    """Of the word itself and of its beginnings; the prefix tells them apart."""
-    return (_key(word), *(_key(f"{word[:n]}-") if len(word) > n else 0 for n in BEGINNINGS))
+    return tuple(_key(name) if name else 0 for name in _names(word))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What scoring needs: character costs, the weight of telling words, and the score of texts without any."""
+    """What scoring needs: character costs, the weights of telling words and families, and the score of texts without any."""
 
     costs: np.ndarray
-    weights: dict[int, float]
+    weights: dict[str, float]
     base: float
 
     def token_score(self, token: str) -> float:
         """Highest weight of the words in one token."""
-        return max((self.weights.get(k, self.base) for w in words_of(token, self.costs) for k in _keys(w)), default=self.base)
+        best = self.base
+        for word in words_of(token, self.costs):
+            for name in _names(word):
+                if name in self.weights:
+                    best = max(best, self.weights[name])
+        return best
 
 
 def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -151,18 +161,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         costs = table.value
         for batch in batches:
             for labels, texts in text_slices(batch):
-                words = []
-                for text in texts:
+                words, spelled = [], []
+                for text, label in zip(texts, labels.to_pylist(), strict=True):
                     tokens = {*text.split(), *spaced_tokens(text)}
                     found = set().union(*(words_of(t, costs) for t in tokens))
                     words.append(np.array([_keys(w) for w in found], np.int64).tobytes())
+                    spelled.append(" ".join(found) if label else None)
                 signature = signatures(*shingle_sets(pa.array(texts, pa.string())), 16)
-                yield pa.RecordBatch.from_arrays([labels, pa.array(words, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary())], ["label", "words", "signature"])
+                yield pa.RecordBatch.from_arrays([labels, pa.array(words, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary()), pa.array(spelled, pa.string())], ["label", "words", "signature", "spelled"])
 
     path = scratch_dir(docs.sparkSession, "labelled-words")
-    examples.select("label", "text").mapInArrow(describe, "label int, words binary, signature binary").write.parquet(path)
+    examples.select("label", "text").mapInArrow(describe, "label int, words binary, signature binary, spelled string").write.parquet(path)
     described = docs.sparkSession.read.parquet(path)
-    rows = described.where("label = 1").select("words", "signature").toArrow()
+    rows = described.where("label = 1").select("words", "signature", "spelled").toArrow()
     words = [np.frombuffer(w, np.int64).reshape(-1, 1 + len(BEGINNINGS)) for w in rows.column("words").to_pylist()]
     bands = np.array([np.frombuffer(s, np.uint64) for s in rows.column("signature").to_pylist()], np.uint64).reshape(-1, 8)
     a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -185,7 +196,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     counted = described.where("label = 0").select("words").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()
     clean = {r.key: r.n for r in counted}
-    return ToxicityModel(costs, *evidence.weigh(clean, clean.pop(None, 0)))
+    weights, base = evidence.weigh(clean, clean.pop(None, 0))
+    names = {name for text in rows.column("spelled").to_pylist() for word in set(text.split()) for name in _names(word)} - {""}
+    return ToxicityModel(costs, {name: weights[key] for name in sorted(names) if (key := _key(name)) in weights}, base)
 
 
 class _Scores(dict):
@@ -207,7 +220,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text_col: str = "text", s
     """
     kept = docs.drop(score_col)
     table = docs.sparkSession.sparkContext.broadcast((model.costs, model.weights, model.base))  # workers may lack this package
-    version, place = hashlib.sha256(np.array(sorted(model.weights.items())).tobytes() + model.costs.tobytes()).hexdigest(), kept.columns.index(text_col)
+    version, place = hashlib.sha256(repr(model.weights).encode() + model.costs.tobytes()).hexdigest(), kept.columns.index(text_col)
 
     def score(batches):
         scores = worker_memo("toxicity", version, lambda: _Scores(ToxicityModel(*table.value)))
