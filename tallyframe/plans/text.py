@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import logs as L
 from tallyframe.operators import text as X
-from tallyframe.operators.ranking import top_items_folded
+from tallyframe.operators.ranking import top_items_flat, top_items_folded
 from tallyframe.plans.sqltext import INDEX, NONWS_RUN, SPACE, SPACE_TAB, runs_sql, split_sql, word_count_sql
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import read_lines, read_tsv, write_text, write_text_gzip
@@ -71,11 +71,25 @@ def bottom_words(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 def inverted_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per word, its documents with occurrence counts; also written as ``word<TAB>doc:cnt---doc:cnt``."""
     out = out_dir or scratch_dir(spark, "inverted_index")
-    index = X.inverted_index(corpus(spark, tables_dir))
+    path = scratch_dir(spark, "inverted_index_table")
+    X.inverted_index(corpus(spark, tables_dir)).write.parquet(path)
+    index = spark.read.parquet(path)
     write_text(X.postings_text(index), out)
     return index
 
 
+def inverted_index_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per word and document with the word's count there, for words found in too many documents for one row."""
+    return X.inverted_index_postings(corpus(spark, tables_dir))
+
+
+def top_words_flat(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The words with the ``n`` largest (side ``top``) and smallest (``bottom``) distinct frequencies, one row each."""
+    counts = X.word_count(corpus(spark, tables_dir), "split_nonempty")
+    sides = [top_items_flat(counts, "word", "cnt", n, order).select(F.lit(side).alias("side"), "rnk", "cnt", "word") for side, order in (("top", "desc"), ("bottom", "asc"))]
+    return sides[0].unionByName(sides[1])
+
+
 def extract_matches(spark: SparkSession, tables_dir: str, pattern: str = GREP_PATTERN, group: int = GREP_GROUP) -> DataFrame:
     """One row per regex match in the corpus with its place in the line."""
     lines = corpus(spark, tables_dir).select("doc_name", "line_no", "line")
@@ -223,6 +237,10 @@ SELECT r.rnk, r.cnt, list(c.word ORDER BY c.word) AS words FROM c JOIN r USING (
 
 TOP_WORDS_SQL = _top_words_sql("DESC")
 BOTTOM_WORDS_SQL = _top_words_sql("ASC")
+TOP_WORDS_FLAT_SQL = f"""SELECT 'top' AS side, rnk, cnt, unnest(words) AS word FROM ({TOP_WORDS_SQL})
+UNION ALL SELECT 'bottom' AS side, rnk, cnt, unnest(words) AS word FROM ({BOTTOM_WORDS_SQL})"""
+INVERTED_INDEX_POSTINGS_SQL = f"""SELECT word, doc_name AS doc, count(*)::BIGINT AS cnt
+FROM (SELECT doc_name, unnest({split_sql('line', INDEX)}) AS word FROM corpus_lines) GROUP BY word, doc_name"""
 INVERTED_INDEX_SQL = f"""WITH p AS (SELECT word, doc_name AS doc, count(*)::BIGINT AS cnt
   FROM (SELECT doc_name, unnest({split_sql('line', INDEX)}) AS word FROM corpus_lines) GROUP BY word, doc_name)
 SELECT word, list({{'doc': doc, 'cnt': cnt}} ORDER BY doc) AS postings FROM p GROUP BY word"""

@@ -222,3 +222,12 @@ def test_bench_generate(spark, sf001):
     assert sorted(out) == list(range(1, n + 1))
     assert [out[i]["key"].hex().upper() for i in (1, 2)] == ["4A696D47726179524950", "95E0E48262B3EDFE0447"]
     assert f"{zlib.crc32(bytes(out[3]['key']) + bytes(out[3]['value'])):08x}" == "c2f18395"
+
+
+def test_unfolded_word_lists_match_sql(spark, sf0001):
+    from sqlcheck import assert_matches_sql
+
+    from tallyframe.plans import text
+
+    assert_matches_sql(text.inverted_index_postings(spark, sf0001), sf0001, text.INVERTED_INDEX_POSTINGS_SQL)
+    assert_matches_sql(text.top_words_flat(spark, sf0001), sf0001, text.TOP_WORDS_FLAT_SQL)
