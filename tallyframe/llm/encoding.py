@@ -52,7 +52,7 @@ class PieceEncoder:
     """Encodes texts by cached pieces; equals ``encode(text, add_special_tokens=False)`` of the library.
 
     ``convert`` turns the ids of one piece into what is cached, such as their
-    packed bytes or their number, and ``known`` holds pieces already converted.
+    packed bytes or their number (values that add up like the ids do), and ``known`` holds pieces already converted.
     """
 
     def __init__(self, tokenizer_json: str, convert: Callable[[Sequence[int]], object], known: dict | None = None):
@@ -92,14 +92,22 @@ class PieceEncoder:
 
     def values_of(self, pieces: list[str]) -> dict[str, object]:
         """The converted values of pieces that follow a space, for ``known``."""
-        found = {p: self._word(p) for p in pieces} if self.by_model else dict.fromkeys(pieces)
-        others = [p for p, ids in found.items() if ids is None]
-        found.update(zip(others, self._whole([" " + p for p in others] if self.keeps_space else others), strict=True))
-        return {p: self.convert(ids) for p, ids in found.items()}
+        values, others = {}, []
+        for p in pieces:
+            tail = self.tails.get(p[-1:])
+            if tail and self.by_model and p[:-1] in self.cache and p[:-1].isalpha():  # a known word before a stop
+                values[p] = self.cache[p[:-1]] + self.convert(tail)
+            elif self.by_model and (ids := self._word(p)) is not None:
+                values[p] = self.convert(ids)
+            else:
+                others.append(p)
+        whole = self._whole([" " + p for p in others] if self.keeps_space else others)
+        values.update(zip(others, map(self.convert, whole), strict=True))
+        return values
 
     def __call__(self, texts: Sequence[str]) -> list[list]:
         """For each text, the converted values of its pieces in order."""
-        cut = [t.split(" ") for t in texts]
+        cut = [(t if self.keeps_space else _lowered(t)).split(" ") for t in texts]
         if self.keeps_space:
             for i, pieces in enumerate(cut):
                 # An empty piece or one that starts with white space: its space belongs to a longer run.
@@ -122,6 +130,15 @@ class PieceEncoder:
         return out if starts is None else [[s, *values] for s, values in zip(starts, out, strict=True)]
 
 
+def _lowered(text: str) -> str:
+    """Latin-1 text in lower case, as the vocabulary's own normalizer gives it; other text and special tokens as they are."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
+
+
 def _drops_white_space(spec: dict) -> bool:
     """Whether the file's first split keeps only matches of a pattern in which no branch takes white space."""
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [spec.get("pre_tokenizer") or {}]
