@@ -252,7 +252,6 @@ def gen_random_text(
     slot then picks a word by hashed index through a join, so the vocabulary
     is never collected and the table size is set by ``total_bytes``.
     """
-    from tallyframe.operators.joins import sized_broadcast
     from tallyframe.sources.ordered import read_positioned
 
     vocab.select(F.col(word).alias("w")).distinct().write.parquet(f"{work_dir}/vocabulary")
@@ -277,7 +276,7 @@ def gen_random_text(
             )
         ).alias("slot", "part"),
     ).withColumn("wid", F.pmod(F.xxhash64(F.lit(seed), F.lit("w"), F.col("id"), F.col("slot")), F.lit(nv)))
-    picked = slots.join(sized_broadcast(numbered), "wid")
+    picked = slots.join(numbered, "wid")
     words = F.transform(F.array_sort(F.collect_list(F.struct("slot", "w"))), lambda s: F.concat(s["w"], F.lit(" ")))
     sentences = picked.groupBy("id", "part").agg(F.array_join(words, "").alias("text"))
     return (

@@ -6,6 +6,9 @@ smallest, which is what an evict-the-largest top-N buffer really returns.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +22,16 @@ def _ordered(col: str, order: str):
 def top_per_group(df: DataFrame, group: str | list[str], value: str, n: int = 3, order: str = "desc") -> DataFrame:
     """Rows whose ``value`` is among the ``n`` best distinct values of their group, with ``rnk``.
 
-    ``dense_rank() <= n`` lets Spark insert a per-partition group limit before
-    the shuffle, so a group with very many rows is cut down map-side.
+    Only distinct values are ranked, and at most ``n`` of them per group are
+    joined back, so a group with very many tied rows is never sorted in one task.
     """
     group = [group] if isinstance(group, str) else list(group)
     w = Window.partitionBy(*group).orderBy(_ordered(value, order))
-    return df.withColumn("rnk", F.dense_rank().over(w)).filter(F.col("rnk") <= n).withColumn(
-        "rnk", F.col("rnk").cast("int")
-    )
+    ranked = df.select(*group, value).distinct().withColumn("rnk", F.dense_rank().over(w)).filter(F.col("rnk") <= n)
+    keys = [*group, value]
+    best = ranked.select(*[F.col(c).alias(f"_best_{c}") for c in keys], F.col("rnk").cast("int").alias("rnk"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_best_{c}")) for c in keys])
+    return df.join(best, same).drop(*[f"_best_{c}" for c in keys])
 
 
 def top_groups_per_group(

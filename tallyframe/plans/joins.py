@@ -39,10 +39,10 @@ def reduce_side_join(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored
 
 
-def map_side_join(spark: SparkSession, tables_dir: str, max_rows: int = J.DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Each log row with its user's newest profile; the profile table is broadcast when it fits."""
+def map_side_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each log row with its user's newest profile; Spark broadcasts the profile table when it fits."""
     latest = L.latest_profiles(_valid(spark, tables_dir)).select("user_name", "gender", "province")
-    return J.lookup_join(_log(spark, tables_dir), latest, "user_name", max_rows).select(
+    return J.lookup_join(_log(spark, tables_dir), latest, "user_name").select(
         "log_id", "user_name", "action", "ip", "gender", "province"
     )
 
@@ -84,7 +84,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def multi_join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys present in all three inputs, one row per combination of their rows."""
-    return J.multi_join_inner(_inputs(spark, tables_dir), "join_key", "payload").select(
+    return J.multi_join_inner(_inputs(spark, tables_dir), "join_key", "payload", J.SPLIT_ROWS).select(
         "join_key", "a_payload", "b_payload", "c_payload"
     )
 

@@ -69,7 +69,7 @@ def logins_per_user(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
-def users_by_logins(spark: SparkSession, tables_dir: str, files: int = 4, out_dir: str | None = None) -> DataFrame:
+def users_by_logins(spark: SparkSession, tables_dir: str, files: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Users ranked by logins (desc, then name): reads the counts SequenceFile, writes range-ordered files."""
     out = out_dir or scratch_dir(spark, "users_by_logins")
     write_sequence_file(logins_per_user_frame(spark, tables_dir), f"{out}/counts", "cnt", "user_name", "int", "string")
@@ -103,7 +103,7 @@ def active_ip_login_tweet_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return L.active_ip_action_counts(log)
 
 
-def ip_activity_order(spark: SparkSession, tables_dir: str, files: int = 4, out_dir: str | None = None) -> DataFrame:
+def ip_activity_order(spark: SparkSession, tables_dir: str, files: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Addresses ordered by logins, tweets, ip: reads the per-address text, writes ordered files."""
     out = out_dir or scratch_dir(spark, "ip_activity_order")
     write_text(ip_login_tweet_counts(spark, tables_dir), f"{out}/counts", cols=["ip", "logins", "tweets"])

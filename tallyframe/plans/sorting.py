@@ -12,18 +12,18 @@ from tallyframe.sources.ordered import partition_sort as hash_sort, secondary_so
 from tallyframe.sources.tables import load_table
 
 
-def _secondary(df: DataFrame, out: str, partitions: int) -> DataFrame:
+def _secondary(df: DataFrame, out: str, partitions: int | None) -> DataFrame:
     return secondary_sort(df, out, "first", "second", partitions).select("first", "pos", "second")
 
 
-def secondary_sort_text_pairs(spark: SparkSession, tables_dir: str, partitions: int = 4, out_dir: str | None = None) -> DataFrame:
+def secondary_sort_text_pairs(spark: SparkSession, tables_dir: str, partitions: int | None = None, out_dir: str | None = None) -> DataFrame:
     """``word<TAB>number`` lines grouped by word with numbers ascending; ``pos`` inside each group."""
     out = out_dir or scratch_dir(spark, "secondary_sort_text_pairs")
     pairs = parse_text_pairs(load_table(spark, tables_dir, "pair_lines").filter(F.col("kind") == "text").select("line"))
     return _secondary(pairs, out, partitions)
 
 
-def secondary_sort_int_pairs(spark: SparkSession, tables_dir: str, partitions: int = 4, out_dir: str | None = None) -> DataFrame:
+def secondary_sort_int_pairs(spark: SparkSession, tables_dir: str, partitions: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Integer pairs grouped by the first number with second numbers ascending."""
     out = out_dir or scratch_dir(spark, "secondary_sort_int_pairs")
     pairs = parse_int_pairs(load_table(spark, tables_dir, "pair_lines").filter(F.col("kind") == "int").select("line"))

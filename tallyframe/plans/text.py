@@ -96,18 +96,18 @@ def extract_matches(spark: SparkSession, tables_dir: str, pattern: str = GREP_PA
     return X.extract_matches(lines, pattern, group, keep=["doc_name", "line_no"])
 
 
-def grep(spark: SparkSession, inputs, output: str, pattern: str, group: int = 0, files: int = 1) -> DataFrame:
+def grep(spark: SparkSession, inputs, output: str, pattern: str, group: int = 0, files: int | None = None) -> DataFrame:
     """The named grep program: count matches in text ``inputs``, write them sorted to ``output``.
 
     The sorted counts are one ordered output (``files`` range-ordered part
-    files, one by default) of ``match<TAB>cnt`` rows ordered by count
+    files, by default as many as the data needs) of ``match<TAB>cnt`` rows ordered by count
     descending, then match.  Returns ``position, match, cnt``.
     """
     counts = X.grep_count(read_lines(spark, inputs), pattern, group)
     return _sorted_counts(counts, output, files)
 
 
-def _sorted_counts(counts: DataFrame, output: str, files: int) -> DataFrame:
+def _sorted_counts(counts: DataFrame, output: str, files: int | None = None) -> DataFrame:
     ordered = total_sort(counts, f"{output}/ordered", [F.col("cnt").desc(), F.col("match").asc()], files)
     ordered = ordered.select("position", "match", "cnt")
     write_text(ordered.orderBy("position").select("match", "cnt"), f"{output}/text", cols=["match", "cnt"])
@@ -118,7 +118,7 @@ def grep_count(spark: SparkSession, tables_dir: str, pattern: str = GREP_PATTERN
     """Counts of each matched string over the corpus, most frequent first, as one ordered output."""
     out = out_dir or scratch_dir(spark, "grep_count")
     counts = X.grep_count(corpus(spark, tables_dir), pattern, group)
-    return _sorted_counts(counts, out, 1)
+    return _sorted_counts(counts, out)
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

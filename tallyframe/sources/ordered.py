@@ -17,14 +17,16 @@ def _cols(by) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in by]
 
 
-def write_range_sorted(df: DataFrame, path: str, by, partitions: int, mode: str = "error") -> None:
+def write_range_sorted(df: DataFrame, path: str, by, partitions: int | None = None, mode: str = "error") -> None:
     """Write ``df`` as ``partitions`` Parquet files whose key ranges follow file order.
 
     Range boundaries come from Spark's sampling range partitioner; equal keys
-    always land in the same file.
+    always land in the same file.  Without ``partitions`` the session's shuffle
+    partitions and the size of the data set the number of files.
     """
     by = _cols(by)
-    df.repartitionByRange(partitions, *by).sortWithinPartitions(*by).write.mode(mode).parquet(path)
+    ranged = df.repartitionByRange(*by) if partitions is None else df.repartitionByRange(partitions, *by)
+    ranged.sortWithinPartitions(*by).write.mode(mode).parquet(path)
 
 
 def write_hash_sorted(df: DataFrame, path: str, key, partitions: int, mode: str = "error") -> None:
@@ -67,7 +69,7 @@ def read_positioned(spark: SparkSession, path: str) -> DataFrame:
     return with_positions(read_parts(spark, path))
 
 
-def total_sort(df: DataFrame, path: str, by, partitions: int, mode: str = "error") -> DataFrame:
+def total_sort(df: DataFrame, path: str, by, partitions: int | None = None, mode: str = "error") -> DataFrame:
     """Globally order ``df`` by ``by`` into ``partitions`` files; return rows with ``file`` and ``position``."""
     write_range_sorted(df, path, by, partitions, mode)
     out = read_positioned(df.sparkSession, path)
@@ -84,16 +86,16 @@ def partition_sort(df: DataFrame, path: str, key: str, partitions: int, mode: st
 def group_positions(positioned: DataFrame, group: list[str]) -> DataFrame:
     """Add ``pos``: 1-based place of each row within its ``group`` in global order.
 
-    Groups are contiguous in a total order, so the place is the global
-    position minus the group's first position.  The per-group minimum is a
-    partial aggregate; the join back is split by adaptive skew handling when
-    one group is very large.
+    Groups are contiguous in a total order, so the place is the global position
+    minus the group's first position.  First positions are joined back per file
+    and group, so a group that spans files is spread over as many tasks.
     """
-    starts = positioned.groupBy(*group).agg(F.min("position").alias("_start"))
-    return positioned.join(starts, group).withColumn("pos", F.col("position") - F.col("_start") + 1).drop("_start")
+    starts = positioned.groupBy("file", *group).agg(F.min("position").alias("_start"))
+    starts = starts.withColumn("_start", F.min("_start").over(Window.partitionBy(*group)))
+    return positioned.join(starts, ["file", *group]).withColumn("pos", F.col("position") - F.col("_start") + 1).drop("_start")
 
 
-def secondary_sort(df: DataFrame, path: str, first: str, second: str, partitions: int, mode: str = "error") -> DataFrame:
+def secondary_sort(df: DataFrame, path: str, first: str, second: str, partitions: int | None = None, mode: str = "error") -> DataFrame:
     """Group rows by ``first`` with ``second`` ascending inside each group, written as ordered files.
 
     Range partitioning on (first, second) keeps every group contiguous and

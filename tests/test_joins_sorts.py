@@ -45,6 +45,72 @@ def test_multi_join_override(inputs):
     assert got == [(1, "a"), (2, "c"), (2, "d"), (3, "e")]
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def keyed(spark, hot: int, tag: str):
+    """Key 7 ``hot`` times, keys 100 to 119 once and a null key."""
+    rows = [(7, f"{tag}{i}") for i in range(hot)] + [(100 + i, tag) for i in range(20)] + [(None, tag)]
+    return spark.createDataFrame(rows, "join_key long, payload string")
+
+
+def test_split_join_spreads_a_hot_key_and_keeps_every_pair(no_broadcast):
+    inputs = {"a": keyed(no_broadcast, 300, "a"), "b": keyed(no_broadcast, 40, "b"), "c": keyed(no_broadcast, 3, "c")}
+    plain = J.multi_join_inner(inputs, "join_key", "payload")
+    no_broadcast.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        split = J.multi_join_inner(inputs, "join_key", "payload", split_rows=10)
+        tasks = {r[0]: r[1] for r in split.groupBy(F.spark_partition_id()).count().collect()}
+    finally:
+        no_broadcast.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(tasks.values()) == 300 * 40 * 3 + 20 and max(tasks.values()) < 300 * 40 * 3 / 2
+    assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+
+
+def test_outer_join_with_a_split_key(spark):
+    inputs = {"a": keyed(spark, 60, "a"), "b": keyed(spark, 30, "b").filter("join_key = 7"), "c": keyed(spark, 0, "c")}
+    got = J.multi_join_outer(inputs, "join_key", "payload", split_rows=5).collect()
+    assert Counter((r["join_key"], r["a"] is None, r["b"] is None, r["c"] is None) for r in got) == {
+        (7, False, False, True): 60 * 30,
+        **{(100 + i, False, True, False): 1 for i in range(20)},
+        (None, True, True, True): 1,
+    }
+
+
+@pytest.mark.parametrize("name", ["lookup", "semi", "override", "top"])
+def test_adaptive_execution_splits_a_hot_key(no_broadcast, name):
+    from tallyframe.operators.ranking import top_per_group
+
+    spark = no_broadcast
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    log = spark.range(0, 40_000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), F.lit(1).alias("n"), F.sha2(F.col("id").cast("string"), 256).alias("line")
+    )
+    keys = log.groupBy("k").agg(F.max("line").alias("newest"))
+    for setting, value in small.items():
+        spark.conf.set(setting, value)
+    try:
+        joined = {
+            "lookup": lambda: J.lookup_join(log, keys, "k"),
+            "semi": lambda: J.semi_join(log, keys, "k"),
+            "override": lambda: J.multi_join_override({"a": log.limit(0), "b": log}, "k", "line"),
+            "top": lambda: top_per_group(log, "k", "n"),
+        }[name]()
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for setting in small:
+            spark.conf.unset(setting)
+
+
 def test_parse_pairs(spark):
     # Made-up pair lines, including malformed and out-of-range ones.
     text = spark.createDataFrame([("b\t2",), ("a\t10",), ("a\t9",), ("a\t9",), ("x",), ("y\t1\t2",), ("z\t12x",), ("w\t2147483648",)], "line string")

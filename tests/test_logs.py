@@ -91,12 +91,6 @@ def test_joins_on_sample(log, profiles):
     assert dict(with_lines) == {"hebei": 1, "henan": 16, "hunan": 4}
 
 
-def test_lookup_join_falls_back_to_shuffle_beyond_row_limit(log, profiles):
-    latest = L.latest_profiles(profiles).select("user_name", "province")
-    assert J.fits_broadcast(latest, 10) and not J.fits_broadcast(latest, 2)
-    assert J.lookup_join(log, latest, "user_name", max_rows=2).count() == 17
-
-
 def test_top_ip_groups_both_directions(log):
     counts = L.logins_per_user_ip(log).filter(F.col("user_name") == "ann")
     desc = {r["cnt"]: r["items"] for r in top_groups_per_group(counts, "user_name", "cnt", "ip", 3, "desc").collect()}
