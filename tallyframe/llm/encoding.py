@@ -20,12 +20,13 @@ from array import array
 from collections.abc import Callable, Sequence
 from itertools import chain
 
-CACHE_ENTRIES = 1_500_000
+CACHE_ENTRIES = 600_000
 """Distinct pieces a worker remembers, about 200 bytes each; it bounds memory, not results."""
 
 # Byte-level vocabularies write each byte as one printable character; the others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_CHARACTERS = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_CHARACTERS[0x20])
 _PROBES = ["word", "Word.", "école,", "Straße", "ÑANDÚ", "x", "thing."]
 
 _WORD_START_SPACE = re.compile(r" (?=\S)")
@@ -62,6 +63,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
         spec = json.loads(tokenizer_json)
         # A normalizer that lowers and squeezes white space belongs to a split that drops it.
         self.keeps_space = not _drops_white_space(spec)
@@ -70,37 +72,41 @@ class PieceEncoder:
         self.cache = dict(self.known)
         self.older: dict[str, object] = {}  # the half filled before; what is still in use moves on
 
-        self.tails = {end: self._whole(["x" + end])[0][len(self._whole(["x"])[0]) :] for end in ".,"}
+        tails = {end: self._whole(["x" + end])[0][len(self._whole(["x"])[0]) :] for end in ".,"}
+        self.stops = {end: convert(ids) for end, ids in tails.items()}
         spaced = [" " + p for p in _PROBES] if self.keeps_space else _PROBES
-        self.by_model = [self._word(p) for p in _PROBES] == self._whole(spaced)
+        self.by_model = [self._word(p.rstrip(".,")) + tails.get(p[-1], []) for p in _PROBES] == self._whole(spaced)
 
     def _whole(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def _word(self, piece: str) -> list[int] | None:
-        """Ids of a Latin word after a space, with or without a stop, straight from the library's merge model; None for others.
+    def _word(self, word: str) -> list[int]:
+        """Ids of a word of Latin letters after a space, straight from the library's merge model.
 
         Such a word is one token for the splitter and has nothing to normalise but its case.
         """
-        tail = self.tails.get(piece[-1:])
-        word = piece[:-1] if tail else piece
-        if not word.isalpha() or max(word) >= "\u0130":
-            return None
-        word = " " + word if self.keeps_space else word.lower()
-        ids = [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))]
-        return ids + tail if tail else ids
+        if not self.keeps_space:
+            word = word.lower()
+        if not word.isascii():  # plain letters stand for themselves
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [t.id for t in self.merge(_SPACE + word if self.keeps_space else word)]
 
     def values_of(self, pieces: list[str]) -> dict[str, object]:
         """The converted values of pieces that follow a space, for ``known``."""
         values, others = {}, []
         for p in pieces:
-            tail = self.tails.get(p[-1:])
-            if tail and self.by_model and p[:-1] in self.cache and p[:-1].isalpha():  # a known word before a stop
-                values[p] = self.cache[p[:-1]] + self.convert(tail)
-            elif self.by_model and (ids := self._word(p)) is not None:
-                values[p] = self.convert(ids)
-            else:
+            stop = self.stops.get(p[-1:])
+            word = p if stop is None else p[:-1]
+            if not (self.by_model and word.isalpha()):
                 others.append(p)
+                continue
+            value = None if stop is None else self.cache.get(word)
+            if value is None:
+                if not word.isascii() and max(word) >= "\u0130":
+                    others.append(p)
+                    continue
+                value = self.convert(self._word(word))
+            values[p] = value if stop is None else value + stop
         whole = self._whole([" " + p for p in others] if self.keeps_space else others)
         values.update(zip(others, map(self.convert, whole), strict=True))
         return values
@@ -115,7 +121,6 @@ class PieceEncoder:
                     cut[i] = _WORD_START_SPACE.split(texts[i])
         if len(self.cache) > CACHE_ENTRIES // 2 + len(self.known):
             self.older, self.cache = self.cache, dict(self.known)
-        self.older: dict[str, object] = {}  # the half filled before; what is still in use moves on
         starts = None
         if self.keeps_space:
             starts = [self.convert(ids) for ids in self._whole([pieces[0] for pieces in cut])]
