@@ -33,14 +33,15 @@ ROWS = 512
 
 
 def runs_for(recall: float, threshold: float) -> int:
-    """Runs after which a pair at the threshold has shared a bucket of two splits with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
+    """Runs after which a pair at the threshold has shared a bucket of DEPTH splits, the most there are, with probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))
 
 
 def _signed(docs: DataFrame, words: int, runs: int) -> DataFrame:
-    """(id, key, signature, paths) of each text with at least one word; paths are ``runs`` times DEPTH bucket keys."""
-    rng = np.random.default_rng(5)
-    chosen = np.array([rng.choice(COORDINATES, DEPTH, replace=False) for _ in range(runs)])
+    """(id, key, signature, paths) of each text with at least one word; paths hold DEPTH bucket keys for each run."""
+    # No two runs share a coordinate, so that a pair missed by one is as likely as any to be met by the next.
+    size = max(COORDINATES, runs * DEPTH)
+    chosen = np.random.default_rng(5).permutation(size)[: runs * DEPTH].reshape(runs, DEPTH)
     odd = np.uint64(0x9E3779B97F4A7C15)
 
     def sign(batches):
@@ -48,28 +49,29 @@ def _signed(docs: DataFrame, words: int, runs: int) -> DataFrame:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
                 hashes, offsets = shingle_sets(part.column(1), words)
-                signature = signatures(hashes, offsets, COORDINATES)
+                signature = signatures(hashes, offsets, size)
                 paths = np.zeros((len(part), runs, DEPTH), np.uint64)
                 step = np.broadcast_to(np.arange(1, runs + 1, dtype=np.uint64) * odd, (len(part), runs))
                 for d in range(DEPTH):
                     step = (step ^ (step >> np.uint64(29))) * odd + signature[:, chosen[:, d]]
                     paths[:, :, d] = step
                 keep = pa.array(offsets[1:] > offsets[:-1])
-                keys = [pa.array([x.tobytes() for x in m], pa.binary()) for m in (set_keys(hashes, offsets), signature)]
-                each = pa.FixedSizeListArray.from_arrays(pa.array(paths.view(np.int64).ravel()), runs * DEPTH).cast(pa.list_(pa.int64()))
+                keys = [pa.array([x.tobytes() for x in m], pa.binary()) for m in (set_keys(hashes, offsets), signature[:, :COORDINATES])]
+                steps = pa.FixedSizeListArray.from_arrays(pa.array(paths.view(np.int64).ravel()), DEPTH).cast(pa.list_(pa.int64()))
+                each = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * runs, pa.int32()), steps)
                 yield pa.RecordBatch.from_arrays([part.column(0), *keys, each], ["id", "key", "signature", "paths"]).filter(keep)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {kind}, key binary, signature binary, paths array<long>")
+    return docs.mapInArrow(sign, f"id {kind}, key binary, signature binary, paths array<array<long>>")
 
 
-def _buckets(sets: DataFrame, runs: int) -> DataFrame:
+def _buckets(sets: DataFrame) -> DataFrame:
     """(bucket, id, deep) for each set that shares a bucket; ``deep`` marks buckets no longer divided."""
     spark = sets.sparkSession
-    open_sets, found = sets.select("id", "paths", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")), None
+    open_sets, found = sets.select("id", F.explode("paths").alias("path")), None
     for depth in range(FIRST - 1, DEPTH):
         path = scratch_dir(spark, "bucket-sizes")
-        placed = open_sets.withColumn("bucket", F.col("paths")[F.col("run") * DEPTH + depth])
+        placed = open_sets.withColumn("bucket", F.col("path")[depth])
         placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").write.parquet(path)
         shared = placed.join(spark.read.parquet(path), "bucket")
         last = depth == DEPTH - 1
@@ -77,12 +79,12 @@ def _buckets(sets: DataFrame, runs: int) -> DataFrame:
         found = ended if found is None else found.unionByName(ended)
         if last or spark.read.parquet(path).where(F.col("n") > BUCKET).isEmpty():
             return found
-        open_sets = shared.where(F.col("n") > BUCKET).select("id", "paths", "run")
+        open_sets = shared.where(F.col("n") > BUCKET).select("id", "path")
 
 
-def _candidates(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """(a, b): links that join all sets whose signatures agree within the slack."""
-    buckets = _buckets(sets, runs)
+    buckets = _buckets(sets)
     deep = buckets.where("deep")
     stars = deep.join(deep.groupBy("bucket").agg(F.min("id").alias("b")), "bucket").select(F.col("id").alias("a"), "b")
     least = (threshold - SLACK) * COORDINATES
@@ -170,7 +172,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, recal
     sets = signed.join(distinct, signed["id"] == distinct["first"], "left_semi")
 
     path = scratch_dir(spark, "candidates")
-    components(_candidates(sets, runs, threshold)).write.parquet(path)
+    components(_candidates(sets, threshold)).write.parquet(path)
     candidates = spark.read.parquet(path)
     sizes = candidates.groupBy("component").agg(F.count("*").alias("size"))
     members = candidates.join(sizes, "component").join(distinct.select(F.col("first").alias("id"), "copies"), "id")

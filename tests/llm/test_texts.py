@@ -57,6 +57,14 @@ def test_similar_texts_equal_brute_force(odd_docs, monkeypatch):
     assert got == {i: (len(links[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_links_are_found_in_buckets_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BUCKET", 1)  # so that every shared bucket is split as often as a large one
+    pairs = 3000  # of texts that share eight of ten words
+    rows = [(2 * i + j, " ".join(f"w{i}x{k}" for k in [*range(8), 8 + j])) for i in range(pairs) for j in (0, 1)]
+    found = jaccard.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), words=1)
+    assert found.where("not kept and n_links = 1 and class_id = doc_id - 1").count() >= 0.997 * pairs
+
+
 def test_budget_is_met_where_it_can_be():
     rng = np.random.default_rng(1)
     for _ in range(40):
