@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import logs as L
+from tallyframe.operators.daily import daily_activity, update_daily_activity
 from tallyframe.operators.ranking import top_groups_per_group, top_per_group
+from tallyframe.operators.sessions import user_sessions as sessions_of
 from tallyframe.operators.text import approx_distinct_by
 from tallyframe.plans.sqltext import LATEST_PROFILES, LOG_READING, VALID_PROFILES, split_sql
 from tallyframe.session import scratch_dir
@@ -194,6 +196,25 @@ def salted_user_activity_counts(
     return L.merge_counts(partial, key="user_name")
 
 
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's activity cut into sessions wherever more than ``gap_minutes`` pass without any."""
+    log = L.log_reading(activity(spark, tables_dir), where=F.col("logged_at").isNotNull(), columns=["user_name", "action", "ip", "logged_at"])
+    return sessions_of(log, gap_minutes * 60)
+
+
+def daily_activity_update(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Actions, users and new users per day, brought up to date with one run per arrival date, in date order.
+
+    ``store`` keeps the state between calls; a later call with a longer log adds to it.
+    """
+    store = store or scratch_dir(spark, "daily_activity")
+    log = L.log_reading(activity(spark, tables_dir), columns=["user_name", "action", "logged_at", "received_at"])
+    dates = activity(spark, tables_dir).select(F.to_date("received_at").alias("day")).distinct().collect()
+    for (day,) in sorted(dates):
+        update_daily_activity(log, day, store)
+    return daily_activity(spark, store)
+
+
 # --- reference SQL (DuckDB) of what the jobs above return ---------------------
 
 
@@ -264,3 +285,17 @@ SELECT x.source_file, any_value(rc.rows) AS rows, (any_value(rc.rows) - count(*)
        count(*) FILTER (WHERE logged_at IS NOT NULL AND epoch_us(received_at) - epoch_us(logged_at) > 7200000000)::BIGINT AS late,
        count(*) FILTER (WHERE logged_at IS NULL)::BIGINT AS no_logged_at
 FROM x JOIN rc USING (source_file) GROUP BY x.source_file"""
+USER_SESSIONS_SQL = f"""WITH {LOG_READING},
+r AS (SELECT *, lag(logged_at) OVER (PARTITION BY user_name ORDER BY logged_at) AS before FROM log_reading WHERE logged_at IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR logged_at - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+      OVER (PARTITION BY user_name ORDER BY logged_at) AS session FROM r)
+SELECT user_name, min(logged_at) AS session_start, max(logged_at) AS session_end, count(*)::BIGINT AS actions,
+       count(*) FILTER (WHERE action = 'login')::BIGINT AS logins, count(DISTINCT ip)::BIGINT AS ips
+FROM s GROUP BY user_name, session"""
+DAILY_ACTIVITY_UPDATE_SQL = f"""WITH {LOG_READING},
+r AS (SELECT user_name, action, logged_at::DATE AS day, min(logged_at::DATE) OVER (PARTITION BY user_name) AS first_day
+      FROM log_reading WHERE logged_at IS NOT NULL)
+SELECT day, count(*)::BIGINT AS actions, count(*) FILTER (WHERE action = 'login')::BIGINT AS logins,
+       count(*) FILTER (WHERE action = 'new_tweet')::BIGINT AS tweets, count(DISTINCT user_name)::BIGINT AS users,
+       count(DISTINCT user_name) FILTER (WHERE first_day = day)::BIGINT AS new_users
+FROM r GROUP BY day"""
