@@ -13,10 +13,13 @@ are shuffled on ``log_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import has_fields, leading_fields
+from tallyframe.operators.running import running_totals
+from tallyframe.session import scratch_dir
+from tallyframe.sources.ordered import read_parts, write_range_sorted
 
 LOGIN = "login"
 NEW_TWEET = "new_tweet"
@@ -80,6 +83,22 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     return drop_copies(short.select("log_id", "line", quarantine_reason(F.col("line")).alias("reason")))
 
 
+def malformed_line_offsets(raw: DataFrame) -> DataFrame:
+    """``source_file, log_id, offset, bytes, line`` of every line with fewer than three fields.
+
+    A file is its lines in ``log_id`` order, each ending in one newline byte;
+    ``offset`` is where the line starts.  The lengths of all lines are written
+    in that order, and a long file fills several part files, which are summed
+    by themselves.
+    """
+    line = F.when(~has_fields(F.col("line"), 3), F.col("line"))
+    lines = drop_copies(raw.select("source_file", "log_id", F.octet_length("line").alias("bytes"), line.alias("line")))
+    path = scratch_dir(raw.sparkSession, "line_lengths")
+    write_range_sorted(lines, path, ["source_file", "log_id"])
+    placed = running_totals(read_parts(raw.sparkSession, path), ["source_file"], "part", "row_in_part", {"offset": F.col("bytes") + 1})
+    return placed.filter(F.col("line").isNotNull()).select("source_file", "log_id", "offset", F.col("bytes").cast("long").alias("bytes"), "line")
+
+
 def filter_actions(df: DataFrame, actions: list[str] | str) -> DataFrame:
     """Rows whose action equals one of ``actions`` exactly (case-sensitive)."""
     actions = [actions] if isinstance(actions, str) else list(actions)
@@ -191,6 +210,28 @@ def late_lines(raw: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataF
     )
 
 
+def redelivery_delays(raw: DataFrame, redeliveries: DataFrame) -> DataFrame:
+    """``source_file, copies, median_delay, p99_delay, max_delay``: how long after their line its copies arrived.
+
+    ``redeliveries`` holds one row per copy (delivery_id, log_id,
+    redelivered_at); those of unknown lines are left out.  Delays are whole
+    seconds, rounded up.  Percentiles are exact and come from the number of
+    copies per delay, so a file's copies are never gathered.
+    """
+    originals = raw.select("log_id", "source_file", "received_at")
+    # A line stands in the log once for each delivery, so a copy finds it several times.
+    copies = redeliveries.select("delivery_id", "log_id", "redelivered_at").join(originals, "log_id").distinct()
+    seconds = F.ceil((F.unix_micros("redelivered_at") - F.unix_micros("received_at")) / F.lit(1_000_000).cast("decimal(20,0)")).cast("long")
+    delays = copies.groupBy("source_file", seconds.alias("delay")).agg(F.count(F.lit(1)).alias("cnt"))
+    in_file = Window.partitionBy("source_file")
+    up_to_here = F.sum("cnt").over(in_file.orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    shares = delays.withColumns({"reached": up_to_here, "copies": F.sum("cnt").over(in_file)})
+    at_least = lambda percent: F.min(F.when(F.col("reached") * 100 >= F.col("copies") * percent, F.col("delay")))
+    return shares.groupBy("source_file").agg(
+        F.max("copies").alias("copies"), at_least(50).alias("median_delay"), at_least(99).alias("p99_delay"), F.max("delay").alias("max_delay")
+    )
+
+
 def log_quality_report(raw: DataFrame) -> DataFrame:
     """Per ``source_file``: rows, copies and counts of each kind of malformed or suspicious line."""
     parsed = parse_log_lines(raw)

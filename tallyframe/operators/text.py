@@ -146,6 +146,42 @@ def approx_distinct_by(df: DataFrame, key: str, col: str, lg_k: int = 16) -> Dat
     return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimate"))
 
 
+TEXT_STATISTICS = ("lines", "words", "distinct_words", "mean_length", "median_length", "stddev_length")
+
+
+def text_report(lines: DataFrame, statistics: tuple[str, ...] | list[str] = TEXT_STATISTICS, by: str = "doc_name", line: str = "line") -> DataFrame:
+    """One row per ``by`` with the chosen ``statistics`` of its words, from one pass over the text.
+
+    Every line gives its words and one NULL.  They are counted per word, then
+    per word length, so what is left of a file is one row for each length.  The
+    statistics of the lengths are NULL for a file without words.
+    """
+    unknown = set(statistics) - set(TEXT_STATISTICS)
+    if unknown or not statistics:
+        raise ValueError(f"choose from {TEXT_STATISTICS}, not {sorted(unknown)}")
+    end_of_line = F.array(F.lit(None).cast("string"))
+    words = lines.select(by, F.explode(F.concat(tokens(F.col(line), "words"), end_of_line)).alias("word"))
+    per_word = words.groupBy(by, "word").agg(F.count(F.lit(1)).alias("cnt"))
+    lengths = per_word.groupBy(by, F.length("word").cast("long").alias("length")).agg(F.count("word").alias("different"), F.sum("cnt").alias("cnt"))
+    if "median_length" in statistics:
+        in_file = Window.partitionBy(by)
+        cnt = F.when(F.col("length").isNotNull(), F.col("cnt"))
+        up_to_here = F.sum(cnt).over(in_file.orderBy("length").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        lengths = lengths.withColumn("upper", up_to_here * 2 >= F.sum(cnt).over(in_file))
+    n = F.sum(F.when(F.col("length").isNotNull(), F.col("cnt")))
+    mean = F.try_divide(F.sum(F.col("length") * F.col("cnt")), n)
+    variance = F.try_divide(F.sum(F.col("length") * F.col("length") * F.col("cnt")), n) - mean * mean
+    found = {
+        "lines": F.sum(F.when(F.col("length").isNull(), F.col("cnt"))),
+        "words": F.coalesce(n, F.lit(0)),
+        "distinct_words": F.sum("different"),
+        "mean_length": mean,
+        "median_length": F.min(F.when(F.col("upper"), F.col("length"))) if "median_length" in statistics else None,
+        "stddev_length": F.when(n > 0, F.sqrt(F.greatest(variance, F.lit(0.0)))),
+    }
+    return lengths.groupBy(by).agg(*[found[name].alias(name) for name in statistics])
+
+
 # --- declarative aggregation ----------------------------------------------
 
 
@@ -209,6 +245,50 @@ def aggregate_by_spec(df: DataFrame, spec: AggSpec) -> DataFrame:
     raise ValueError(f"unknown aggregator {spec.kind!r}")
 
 
+def aggregate_by_specs(df: DataFrame, specs: dict[str, AggSpec]) -> DataFrame:
+    """Reduce the entries of several aggregator specs in one pass over ``df``.
+
+    One row per name of ``specs`` and id: ``name, id``, then ``value`` for a
+    ``long_sum``, or the statistics of ``aggregate_by_spec`` for a
+    ``value_histogram``; the columns of the other kind are NULL.  Ids are text.
+    """
+    unknown = {spec.kind for spec in specs.values()} - {"long_sum", "value_histogram"}
+    if unknown:
+        raise ValueError(f"unknown aggregators {sorted(unknown)}")
+    listed = df.select(*[c.alias(f"_{part}{i}") for i, spec in enumerate(specs.values()) for part, c in (("id", spec.id), ("v", spec.value))])
+    kinds = dict(listed.dtypes)
+    entries = []
+    for i, (name, spec) in enumerate(specs.items()):
+        id, value = F.col(f"_id{i}"), F.col(f"_v{i}")
+        many_ids, many_values = (kinds[f"_{part}{i}"].startswith("array") for part in ("id", "v"))
+
+        def entry(id: Column, value: Column, name=name, spec=spec) -> Column:
+            amount, seen = (value.cast("long"), F.lit(None)) if spec.kind == "long_sum" else (F.lit(None), value)
+            return F.struct(F.lit(name).alias("name"), id.cast("string").alias("id"), amount.cast("long").alias("amount"), seen.cast("string").alias("seen"))
+
+        if many_ids and many_values:
+            entries.append(F.transform(F.arrays_zip(id.alias("id"), value.alias("v")), lambda z: entry(z["id"], z["v"])))
+        elif many_ids:
+            entries.append(F.transform(id, lambda x: entry(x, F.col(f"_v{i}"))))
+        elif many_values:
+            entries.append(F.transform(value, lambda x: entry(F.col(f"_id{i}"), x)))
+        else:
+            entries.append(F.array(entry(id, value)))
+    rows = listed.select(F.explode(F.concat(*entries)).alias("e")).select("e.*")
+    seen = rows.groupBy("name", "id", "seen").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("cnt"))
+    sums = F.lit([name for name, spec in specs.items() if spec.kind == "long_sum"] or None).cast("array<string>")
+    times = F.when(~F.coalesce(F.array_contains(sums, F.col("name")), F.lit(False)), F.col("cnt"))
+    return seen.withColumn("cnt", times).groupBy("name", "id").agg(
+        F.sum("amount").alias("value"),
+        F.when(F.count("cnt") > 0, F.count("cnt")).alias("n_unique"),
+        F.min("cnt").alias("min"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY cnt DESC)").cast("long").alias("median"),
+        F.max("cnt").alias("max"),
+        F.avg("cnt").alias("mean"),
+        F.stddev_pop("cnt").alias("stddev"),
+    )
+
+
 def word_frequency_summary(lines: DataFrame, mode: str = "space_tab", line: str = "line") -> DataFrame:
     """One row of statistics over per-word counts (value-histogram aggregator)."""
     spec = value_histogram(F.lit("WORD_HISTOGRAM"), tokens(F.col(line), mode))

@@ -10,7 +10,7 @@ from tallyframe.operators import text as X
 from tallyframe.plans.logs import LOGINS_PER_USER_IP_SQL, LOGINS_PER_USER_SQL
 from tallyframe.plans.logs import logins_per_user_frame, logins_per_user_ip_frame
 from tallyframe.session import scratch_dir
-from tallyframe.sources.files import key_value, read_small_files, read_tsv, tag_by_path, write_text_gzip
+from tallyframe.sources.files import key_value, read_lines_with_offsets, read_placed_lines, read_tsv, tag_by_path, write_text_gzip
 from tallyframe.sources.fixed import read_fixed_records, write_fixed_records
 from tallyframe.sources.sequence import read_sequence_file, write_sequence_file
 from tallyframe.sources.tables import load_table
@@ -62,14 +62,13 @@ def file_line_offsets(spark: SparkSession, folder: str, root: str | None = None)
 
     ``doc_name`` is the file path relative to ``root`` (default: ``folder``).
     """
-    lines = read_small_files(spark, folder, offsets=True)
+    lines = read_lines_with_offsets(spark, folder)
     return lines.select(_relative(F.col("path"), root or folder).alias("doc_name"), "line_no", "file", "offset", "line")
 
 
 def multi_file_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word count over a folder of many small files, several files per task."""
-    lines = read_small_files(spark, folder, offsets=True)
-    return X.word_count(lines, "words")
+    return X.word_count(read_placed_lines(spark, folder), "words")
 
 
 def _relative(path: "F.Column", root: str) -> "F.Column":

@@ -196,6 +196,16 @@ def salted_user_activity_counts(
     return L.merge_counts(partial, key="user_name")
 
 
+def malformed_line_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File and byte offset of each malformed line, to look it up and mend it in place."""
+    return L.malformed_line_offsets(activity(spark, tables_dir))
+
+
+def log_copy_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file, how late its redelivered copies came: how long a stream must remember line ids."""
+    return L.redelivery_delays(activity(spark, tables_dir), load_table(spark, tables_dir, "log_redeliveries"))
+
+
 def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each user's activity cut into sessions wherever more than ``gap_minutes`` pass without any."""
     log = L.log_reading(activity(spark, tables_dir), where=F.col("logged_at").isNotNull(), columns=["user_name", "action", "ip", "logged_at"])
@@ -299,3 +309,10 @@ SELECT day, count(*)::BIGINT AS actions, count(*) FILTER (WHERE action = 'login'
        count(*) FILTER (WHERE action = 'new_tweet')::BIGINT AS tweets, count(DISTINCT user_name)::BIGINT AS users,
        count(DISTINCT user_name) FILTER (WHERE first_day = day)::BIGINT AS new_users
 FROM r GROUP BY day"""
+MALFORMED_LINE_OFFSETS_SQL = f"""WITH l AS (SELECT DISTINCT source_file, log_id, line, strlen(line)::BIGINT AS bytes FROM activity_log),
+o AS (SELECT *, coalesce(sum(bytes + 1) OVER (PARTITION BY source_file ORDER BY log_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS "offset" FROM l)
+SELECT source_file, log_id, "offset", bytes, line FROM o WHERE len({split_sql('line')}) < 3"""
+LOG_COPY_DELAY_SQL = """WITH o AS (SELECT DISTINCT log_id, source_file, received_at FROM activity_log),
+d AS (SELECT source_file, ceil((epoch_us(redelivered_at) - epoch_us(received_at)) / 1000000.0)::BIGINT AS delay FROM log_redeliveries JOIN o USING (log_id))
+SELECT source_file, count(*)::BIGINT AS copies, quantile_disc(delay, 0.5) AS median_delay, quantile_disc(delay, 0.99) AS p99_delay, max(delay) AS max_delay
+FROM d GROUP BY source_file"""

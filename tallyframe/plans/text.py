@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import logs as L
 from tallyframe.operators import text as X
 from tallyframe.operators.ranking import top_items_flat, top_items_folded
+from tallyframe.operators.search import search, write_index
 from tallyframe.plans.sqltext import INDEX, NONWS_RUN, SPACE, SPACE_TAB, runs_sql, split_sql, word_count_sql
 from tallyframe.session import scratch_dir
 from tallyframe.sources.files import read_lines, read_tsv, write_text, write_text_gzip
@@ -68,6 +69,23 @@ def bottom_words(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     return top_items_folded(counts, "word", "cnt", n, "asc", "words").select("rnk", "cnt", "words")
 
 
+SEARCHES = [(1, "ka lo"), (2, "ren vin sa"), (3, "appendix draft")]
+
+
+def document_search(
+    spark: SparkSession, tables_dir: str, searches: list[tuple[int, str]] | None = None, k: int = 10, index: str | None = None
+) -> DataFrame:
+    """The ``k`` documents that hold all words of each search most often.
+
+    ``index`` is the folder of an index written earlier; without it the corpus
+    is indexed first.
+    """
+    if index is None:
+        index = scratch_dir(spark, "search_index")
+        write_index(corpus(spark, tables_dir), index)
+    return search(spark, index, SEARCHES if searches is None else searches, k)
+
+
 def inverted_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per word, its documents with occurrence counts; also written as ``word<TAB>doc:cnt---doc:cnt``."""
     out = out_dir or scratch_dir(spark, "inverted_index")
@@ -262,3 +280,10 @@ FILE_LINE_OFFSETS_SQL = """SELECT doc_name, line_no, regexp_extract(doc_name, '(
        coalesce(sum(strlen(line) + 1) OVER (PARTITION BY doc_name ORDER BY line_no
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS offset, line
 FROM corpus_lines"""
+DOCUMENT_SEARCH_SQL = f"""WITH q(query, text) AS (VALUES (1, 'ka lo'), (2, 'ren vin sa'), (3, 'appendix draft')),
+t AS (SELECT DISTINCT query, unnest(string_split(text, ' ')) AS word FROM q),
+p AS (SELECT word, doc_name, count(*) AS cnt FROM (SELECT doc_name, unnest({split_sql('line', INDEX)}) AS word FROM corpus_lines) GROUP BY ALL),
+m AS (SELECT query, doc_name, sum(cnt)::BIGINT AS hits, count(*) AS words FROM t JOIN p USING (word) GROUP BY query, doc_name),
+r AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY hits DESC, doc_name)::INT AS rnk FROM m
+      WHERE words = (SELECT count(*) FROM t WHERE t.query = m.query))
+SELECT query::INT AS query, rnk, doc_name, hits FROM r WHERE rnk <= 10"""

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from tallyframe.functions.text import field, split_first, whitespace_fields
+from tallyframe.operators.running import running_totals
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -69,52 +69,30 @@ def read_tagged(spark: SparkSession, paths, tags: dict[str, str]) -> DataFrame:
     return tag_by_path(lines, tags).select("path", "tag", "line")
 
 
-@pandas_udf(T.ArrayType(T.LongType()))
-def _line_offsets(lengths):
-    import numpy as np
-    import pandas as pd
+def read_placed_lines(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
+    """``path, split, place, line``: text lines in the order of (``split``, ``place``) within their file.
 
-    out = []
-    for arr in lengths:
-        a = np.asarray(arr, dtype=np.int64) + 1
-        off = np.zeros(len(a), dtype=np.int64)
-        if len(a) > 1:
-            np.cumsum(a[:-1], out=off[1:])
-        out.append(off)
-    return pd.Series(out)
+    Large files are split between tasks and small ones packed together, as
+    ``spark.sql.files.maxPartitionBytes`` and ``openCostInBytes`` say.
+    """
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.text(paths)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(path.alias("path"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
 
 
-def read_small_files(spark: SparkSession, paths, offsets: bool = True, glob: str | None = None) -> DataFrame:
-    """Lines of many small files, several files packed per task.
+def read_lines_with_offsets(spark: SparkSession, paths, glob: str | None = None) -> DataFrame:
+    """Lines of text files with their place: ``path, file`` (base name), ``line_no`` (1-based), ``offset`` and ``line``.
 
-    Returns ``path, file`` (base name), ``line_no`` (1-based), ``offset`` (byte
-    offset of the line start) and ``line``.  Files are read whole
-    (``binaryFile``), and ``spark.sql.files.maxPartitionBytes`` /
-    ``openCostInBytes`` decide how many go in one task.  A final newline does
-    not start an extra line.  Each file is one row while it is cut into
-    lines, so this reader is for small files (well under 2 GB each); large
-    files belong to ``read_lines``, which splits them across tasks.
+    ``offset`` is the byte at which the line starts.  Each split of a file is
+    summed by itself, so one large file is read by several tasks.  A final
+    newline does not start an extra line.
     """
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.option("recursiveFileLookup", "true").load(paths if isinstance(paths, list) else [paths])
-    text = F.decode(F.col("content"), "UTF-8")
-    body = F.when(F.endswith(text, F.lit("\n")), F.substr(text, F.lit(1), F.length(text) - 1)).otherwise(text)
-    lines = files.select(
-        F.col("path"),
-        F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file"),
-        F.when(F.col("length") == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1)).alias("_lines"),
-    )
-    if offsets:
-        lines = lines.withColumn("_off", _line_offsets(F.transform("_lines", lambda l: F.octet_length(l))))
-        z = F.arrays_zip(F.col("_lines").alias("line"), F.col("_off").alias("offset"))
-        return lines.select("path", "file", F.posexplode(z).alias("_i", "_z")).select(
-            "path", "file", (F.col("_i") + 1).cast("long").alias("line_no"), F.col("_z.offset").alias("offset"), F.col("_z.line").alias("line")
-        )
-    return lines.select("path", "file", F.posexplode("_lines").alias("_i", "line")).select(
-        "path", "file", (F.col("_i") + 1).cast("long").alias("line_no"), "line"
-    )
+    totals = {"offset": F.octet_length("line") + 1, "line_no": F.lit(1)}
+    placed = running_totals(read_placed_lines(spark, paths, glob), ["path"], "split", "place", totals)
+    return placed.select("path", F.regexp_extract("path", r"([^/]*)$", 1).alias("file"), (F.col("line_no") + 1).alias("line_no"), "offset", "line")
 
 
 def tab_joined(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

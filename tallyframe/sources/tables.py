@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "activity_log": "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string",
+    "log_redeliveries": "delivery_id long, log_id long, redelivered_at timestamp",
     "user_profiles": "line_no long, line string",
     "corpus_lines": "doc_name string, line_no long, line string",
     "page_access": "url string, referrer string, access_time long",

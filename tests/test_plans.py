@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.plans import bench, database, files, joins, logs, sorting, tasklog, text
+from tallyframe.plans import bench, database, files, joins, logs, programs, sorting, tasklog, text
 
 from sqlcheck import assert_matches_sql, rows
 
@@ -76,6 +76,13 @@ CASES = [
     (database.pageview_counts, database.PAGEVIEW_COUNTS_SQL),
     (database.reconcile_pageviews, database.RECONCILE_PAGEVIEWS_SQL),
     (database.top_referrers_per_url, database.TOP_REFERRERS_PER_URL_SQL),
+    (logs.user_sessions, logs.USER_SESSIONS_SQL),
+    (logs.daily_activity_update, logs.DAILY_ACTIVITY_UPDATE_SQL),
+    (logs.malformed_line_offsets, logs.MALFORMED_LINE_OFFSETS_SQL),
+    (logs.log_copy_delay, logs.LOG_COPY_DELAY_SQL),
+    (text.document_search, text.DOCUMENT_SEARCH_SQL),
+    (programs.text_file_report, programs.TEXT_FILE_REPORT_SQL),
+    (programs.joined_user_results, programs.JOINED_USER_RESULTS_SQL),
 ]
 
 

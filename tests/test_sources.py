@@ -59,7 +59,7 @@ def test_small_files_offsets(spark):
         f.write("é b\r\n\nlast\n".encode())
     with open(os.path.join(root, "d2", "x.txt"), "wb") as f:
         f.write(b"no newline at end")
-    got = sorted((r["path"].split("/")[-2], r["file"], r["line_no"], r["offset"], r["line"]) for r in S.read_small_files(spark, root).collect())
+    got = sorted((r["path"].split("/")[-2], r["file"], r["line_no"], r["offset"], r["line"]) for r in S.read_lines_with_offsets(spark, root).collect())
     assert got == [("d1", "x.txt", 1, 0, "é b\r"), ("d1", "x.txt", 2, 6, ""), ("d1", "x.txt", 3, 7, "last"), ("d2", "x.txt", 1, 0, "no newline at end")]
 
 
