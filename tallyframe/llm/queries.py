@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import exact_dedup, extraction, jaccard, mixing, packing, token_counts, token_files, toxicity, vector_graph
+from tallyframe.llm import exact_dedup, extraction, jaccard, mixing, neighbours, packing, token_counts, token_files, toxicity, vector_graph
 from tallyframe.llm.encoding import read_tokenizer
 from tallyframe.session import scratch_dir
 from tallyframe.sources.tables import load_table
@@ -93,3 +93,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each embedding's links to others of its label with a cosine of at least 0.93, and its group."""
     return vector_graph.similar_vectors(load_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest_vectors(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
