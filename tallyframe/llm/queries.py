@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import exact_dedup, extraction, jaccard, mixing, neighbours, packing, token_counts, token_files, toxicity, vector_graph
+from tallyframe.llm import exact_dedup, extraction, jaccard, mixing, neighbours, packing, repeats, token_counts, token_files, toxicity, vector_graph
 from tallyframe.llm.encoding import read_tokenizer
 from tallyframe.session import scratch_dir
 from tallyframe.sources.tables import load_table
@@ -98,3 +98,22 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest_vectors(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in each document, the longest one, and digests of all runs and of the text without repeats."""
+    # Of the longest runs the first one; an array of structs compares field by field.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("less"))))
+    lines = F.transform("runs", lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","), r["period"].cast("string"), F.lit("\n")))
+    found = repeats.periodic_runs(docs).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.less")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
