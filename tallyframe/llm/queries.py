@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import exact_dedup, extraction, jaccard, mixing, neighbours, packing, repeats, token_counts, token_files, toxicity, vector_graph
+from tallyframe.llm import exact_dedup, extraction, jaccard, mixing, neighbours, packing, ranking, repeats, token_counts, token_files, toxicity, vector_graph
 from tallyframe.llm.encoding import read_tokenizer
 from tallyframe.session import scratch_dir
 from tallyframe.sources.tables import load_table
@@ -117,3 +117,8 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.rank_documents(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.textbytes import flat, word_starts
+from tallyframe.llm.textbytes import flat, portions, spans, strings, word_starts
 
 LEAST = 12
 """Words of the shortest run."""
@@ -161,18 +161,10 @@ def find_runs(words: np.ndarray, least: int = LEAST) -> tuple[np.ndarray, np.nda
 def _collapse(column: pa.Array) -> tuple[pa.Array, pa.Array]:
     """(runs, collapsed) of each text."""
     data, offsets = flat(column)
-    inside, first = word_starts(data, offsets)
-    begins = np.flatnonzero(first)
-    text_ends = np.zeros(len(data) + 1, bool)
-    text_ends[offsets[1:]] = True
-    # A word ends before a blank byte or where its text ends.
-    last = inside.copy()
-    last[:-1] &= ~inside[1:] | text_ends[1:-1]
-    ends = np.flatnonzero(last) + 1
+    inside, _ = word_starts(data, offsets)
+    begins, ends = spans(inside, offsets)
     owner = np.searchsorted(offsets, begins, side="right") - 1
-    bounds = np.concatenate([[0], np.cumsum(ends - begins)])
-    names = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[inside])])
-    names = names.dictionary_encode().indices.to_numpy().astype(np.int64)
+    names = strings(data, inside, begins, ends).dictionary_encode().indices.to_numpy().astype(np.int64)
 
     # Only texts in which four words in a row occur twice can hold a run.
     kept = np.ones(len(begins), bool)
@@ -233,15 +225,9 @@ def periodic_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def search(batches):
         for batch in batches:
-            texts = batch.column(1).fill_null("")
-            sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-            start = 0
-            while start < batch.num_rows:
-                before = sizes[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(sizes, before + CHUNK, side="right")))
-                runs, collapsed = _collapse(texts.slice(start, end - start))
+            for start, end in portions(batch.column(1), CHUNK):
+                runs, collapsed = _collapse(batch.column(1).slice(start, end - start))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), runs, collapsed.cast(pa.string())], ["id", "runs", "collapsed"])
-                start = end
 
     schema = f"id {kind}, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(search, schema).withColumnRenamed("id", id_col)

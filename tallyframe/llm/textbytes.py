@@ -33,3 +33,30 @@ def per_row(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many bytes of each row the mask marks."""
     total = np.concatenate([[0], np.cumsum(mask, dtype=np.int64)])
     return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(begins, ends) of the stretches of marked bytes; none spans two rows."""
+    bound = np.zeros(len(inside) + 1, bool)
+    bound[offsets] = True
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~inside[:-1] | bound[1:-1]
+    last[:-1] &= ~inside[1:] | bound[1:-1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def strings(data: np.ndarray, inside: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of marked bytes as a column of their own."""
+    bounds = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(bounds), pa.py_buffer(data[inside])])
+
+
+def portions(texts: pa.Array, limit: int):
+    """(start, end) of successive rows of up to ``limit`` bytes together; a longer text stands alone."""
+    sizes = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
+        yield start, end
+        start = end
