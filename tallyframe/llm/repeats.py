@@ -191,8 +191,8 @@ def _collapse(column: pa.Array) -> tuple[pa.Array, pa.Array]:
             kept = np.cumsum(cover[:-1]) == 0
 
     text_words = np.searchsorted(begins, offsets)
-    spans = pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in (start - text_words[row], end - start, period)], ["start", "length", "period"])
-    runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(offsets))), pa.int32()), spans)
+    stretches = pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in (start - text_words[row], end - start, period)], ["start", "length", "period"])
+    runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(offsets))), pa.int32()), stretches)
     # Kept words with one space behind each but the last of its text.
     chosen = np.flatnonzero(kept)
     more = np.zeros(len(chosen), bool)
