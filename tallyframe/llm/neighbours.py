@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tallyframe.llm.links import groups_of
 from tallyframe.session import scratch_dir
 
-NEAREST, BACKWARD = 32, 24
-"""Links kept from and to each vector; further ones are no loss, as recall is measured."""
+NEAREST, BACKWARD, OFFERS = 32, 24, 20
+"""Links kept from and to each vector, and new ones offered to it in a round; the recall is measured."""
 TREES, LEAF, CELL = 3, 2_500, 16_000
 """Starting trees, and vectors aimed at for a leaf and a cell; larger ones are dealt into parts."""
 SAMPLE = 10_000
@@ -117,10 +117,12 @@ def _first_links(placed: DataFrame) -> DataFrame:
 
 
 def _cells(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """(cell, id, near, worst, vector): the lists of a cell's vectors, then every vector that they name.
+    """(cell, id, near, worst, offers, vector): the lists of a cell's vectors, then every vector that they name.
 
-    A list holds its vector's own links and the best of those that lead to it;
-    ``worst`` is the score that a new link of the vector must beat.
+    A list holds its vector's own links and the best of those that lead to it.
+    ``worst`` is the score that a new link of the vector must beat, and
+    ``offers`` the number of new links that the cell may offer it: the more cells
+    name a vector, the fewer each.
     """
     backward = _top(links.select(F.col("near").alias("id"), F.col("id").alias("near"), "score"), "id", BACKWARD)
     worst = F.when(F.count("own") >= NEAREST, F.min("own")).otherwise(F.lit(float("-inf"))).cast("float")
@@ -128,9 +130,11 @@ def _cells(placed: DataFrame, links: DataFrame) -> DataFrame:
     lists = both.groupBy("id").agg(F.collect_set("near").alias("near"), worst.alias("worst"))
     lists = _saved(placed.select("id", "cell").join(lists, "id"), "vector-lists")
     named = lists.select("cell", F.explode(F.concat("near", F.array("id"))).alias("id")).distinct()
-    vectors = named.join(placed.select("id", "vector").join(lists.select("id", "worst"), "id"), "id")
-    nothing = {"near": lists.schema["near"].dataType, "vector": "binary"}
-    return lists.withColumn("vector", F.lit(None).cast("binary")).unionByName(vectors.withColumn("near", F.lit(None).cast(nothing["near"]))).select("cell", "id", "near", "worst", "vector")
+    cells = F.count("*").over(Window.partitionBy("id"))
+    vectors = named.withColumn("offers", F.ceil(F.lit(OFFERS) / cells).cast("int")).join(placed.select("id", "vector").join(lists.select("id", "worst"), "id"), "id")
+    near = lists.schema["near"].dataType
+    lists = lists.withColumns({"vector": F.lit(None).cast("binary"), "offers": F.lit(None).cast("int")})
+    return lists.unionByName(vectors.withColumn("near", F.lit(None).cast(near))).select("cell", "id", "near", "worst", "offers", "vector")
 
 
 class _Cell:
@@ -140,7 +144,7 @@ class _Cell:
         named = group.filter(pa.compute.is_valid(group.column("vector"))).sort_by("id")
         lists = group.filter(pa.compute.is_valid(group.column("near")))
         self.ids, self.x = named.column("id").to_numpy(), _matrix(named.column("vector"))
-        self.worst = named.column("worst").to_numpy()
+        self.worst, self.offers = named.column("worst").to_numpy(), named.column("offers").to_numpy()
         self.owners = np.searchsorted(self.ids, lists.column("id").to_numpy())
         near = lists.column("near").combine_chunks()
         ends = near.offsets.to_numpy()
@@ -171,7 +175,7 @@ def _descend(placed: DataFrame, links: DataFrame) -> DataFrame:
                     order = np.lexsort((-score, pairs // n))
                     pairs, score = pairs[order], score[order]
                     owner = pairs // n
-                    kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < NEAREST // 2
+                    kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < cell.offers[owner]
                     held = [(pairs[kept], score[kept])]
             pairs, score = held[0] if held else (np.zeros(0, np.int64), np.zeros(0, np.float32))
             yield pa.RecordBatch.from_arrays([pa.array(cell.ids[pairs // n]), pa.array(cell.ids[pairs % n]), pa.array(score, pa.float32())], ["id", "near", "score"])
@@ -208,7 +212,7 @@ def _search(placed: DataFrame, cells: DataFrame, entries: DataFrame, count: int)
     # A cell that very many queries enter is sent to several tasks, each with a share of them.
     asked = _saved(asked, "vector-queries")
     parts = asked.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
-    asked = asked.join(parts, "cell").select("cell", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("asks"), "id", "near", F.lit(None).cast("float").alias("worst"), "vector")
+    asked = asked.join(parts, "cell").select("cell", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("asks"), "id", "near", F.lit(None).cast("float").alias("worst"), F.lit(None).cast("int").alias("offers"), "vector")
     sent = cells.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("asks", F.lit(False))
     rows = sent.select(asked.columns).unionByName(asked)
 
