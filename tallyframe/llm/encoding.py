@@ -39,14 +39,17 @@ def read_tokenizer(path: str) -> str:
 
 
 def worker_memo(name: str, version: object, build: Callable[[], object]) -> object:
-    """``build()`` kept by this Python worker from task to task; a new version of ``name`` replaces the old."""
+    """``build()`` kept by this Python worker from task to task, until another ``name`` or ``version`` takes its place.
+
+    Jobs follow one another in the same workers, so only the last job's cache stays in memory.
+    """
     # Functions travel by value, so module globals are new in every task; sys.modules is not.
     holder = sys.modules.setdefault("tallyframe_worker_memo", types.ModuleType("tallyframe_worker_memo"))
-    memo = holder.__dict__.setdefault("memo", {})
-    if name not in memo or memo[name][0] != version:
-        memo.pop(name, None)
-        memo[name] = (version, build())
-    return memo[name][1]
+    if getattr(holder, "key", None) != (name, version):
+        holder.key = holder.value = None
+        holder.value = build()
+        holder.key = (name, version)
+    return holder.value
 
 
 class PieceEncoder:
@@ -97,14 +100,12 @@ class PieceEncoder:
         for p in pieces:
             stop = self.stops.get(p[-1:])
             word = p if stop is None else p[:-1]
-            if not (self.by_model and word.isalpha()):
+            # Tested before the lookup: beyond these letters a stop may change the ids of the word before it.
+            if not (self.by_model and word.isalpha() and (word.isascii() or max(word) < "\u0130")):
                 others.append(p)
                 continue
             value = None if stop is None else self.cache.get(word)
             if value is None:
-                if not word.isascii() and max(word) >= "\u0130":
-                    others.append(p)
-                    continue
                 value = self.convert(self._word(word))
             values[p] = value if stop is None else value + stop
         whole = self._whole([" " + p for p in others] if self.keeps_space else others)

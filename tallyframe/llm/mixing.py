@@ -11,11 +11,9 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.textbytes import flat, per_row, word_starts
 from tallyframe.session import scratch_dir
 
 MOST_COPIES = 3
@@ -84,15 +82,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 def measure(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
     """(id, source, size): words of each whole text, a word being a run without ASCII white space."""
 
-    def sized(batches):
-        for batch in batches:
-            data, offsets = flat(batch.column(2))
-            size = per_row(word_starts(data, offsets)[1], offsets)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(size)], ["id", "source", "size"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(sized, f"id {kind}, source string, size long")
+    size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, seed: int = 0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:

@@ -219,13 +219,16 @@ def _search(placed: DataFrame, cells: DataFrame, entries: DataFrame, count: int)
     def follow(batches):
         for group in groups_of(batches, ["cell", "part"]):
             asks = group.column("asks")
-            cell, queries = _Cell(group.filter(pa.compute.invert(asks))), group.filter(asks)
+            queries, rest = group.filter(asks), group.filter(pa.compute.invert(asks))
+            if not rest.num_rows:  # vectors without any links
+                continue
+            cell = _Cell(rest)
             row = np.full(len(cell.ids), -1)
             row[cell.owners] = np.arange(len(cell.owners))
             near = queries.column("near").to_pylist()
             for start in range(0, len(near), 1024):
                 own = queries.slice(start, 1024)
-                found = [_follow(cell, row, q, np.searchsorted(cell.ids, e), count) for q, e in zip(_matrix(own.column("vector")), near[start : start + 1024], strict=True)]
+                found = [_follow(cell, row, q, np.flatnonzero(np.isin(cell.ids, e)), count) for q, e in zip(_matrix(own.column("vector")), near[start : start + 1024], strict=True)]
                 ids = np.repeat(own.column("id").to_numpy(), [len(b) for b, _ in found])
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(cell.ids[np.concatenate([b for b, _ in found])]), pa.array(np.concatenate([s for _, s in found]))], ["id", "near", "score"])
 

@@ -29,12 +29,6 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return inside, first
 
 
-def per_row(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many bytes of each row the mask marks."""
-    total = np.concatenate([[0], np.cumsum(mask, dtype=np.int64)])
-    return total[offsets[1:]] - total[offsets[:-1]]
-
-
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(begins, ends) of the stretches of marked bytes; none spans two rows."""
     bound = np.zeros(len(inside) + 1, bool)

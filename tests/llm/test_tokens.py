@@ -124,3 +124,14 @@ def test_empty_tables(spark, docs):
     token_files.write_token_files(none, path, load(FILES[1]), end_id=2)
     results = [token_files.read_token_files(spark, path), token_counts.count_tokens(none, load(FILES[0])), packing.pack_documents(none, load(FILES[0]), 0)]
     assert [r.count() for r in results] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_ids_do_not_depend_on_what_was_encoded_before(name):
+    spec = load(name)
+    library = Tokenizer.from_str(spec)
+    words = ["TEKNOLOJİ", "TEKNOLOJİ.", "İ", "İ.", "école", "École,", "ĐẠI", "đại.", "x", "X."]
+    encoder = PieceEncoder(spec, list)
+    for order in (words, words[::-1], [f"{a} {b}" for a in words for b in words]):
+        for text in order:
+            assert sum(encoder([text])[0], []) == library.encode(text, add_special_tokens=False).ids, text
