@@ -5,5 +5,7 @@
 * ``mixing`` - documents to take from each source for target weights;
 * ``token_counts``, ``token_files``, ``packing`` - tokens counted, stored and packed;
 * ``arc``, ``extraction`` - web archives and the main text of pages;
+* ``neighbours``, ``ranking`` - nearest vectors and best-matching documents;
+* ``repeats`` - runs of repeated words;
 * ``queries`` - these jobs over a folder of tables.
 """
