@@ -208,7 +208,10 @@ def read_warc(spark: SparkSession, path: str, key_header: str) -> DataFrame:
 
 
 def archive_index(spark: SparkSession, path: str, key_header: str) -> DataFrame:
-    """(key, n_bytes, digest, kind, refers_to) of each record, ``refers_to`` being the key of the response that a revisit names."""
+    """(key, n_bytes, digest, kind, refers_to) of each record, ``refers_to`` being the key of the response that a revisit names.
+
+    Pages that repeat in full have records of one id, each of which is returned once.
+    """
     records = read_warc(spark, path, key_header)
-    responses = records.where("kind = 'response'").select(F.col("record_id").alias("refers_to"), F.col("key").alias("first"))
+    responses = records.where("kind = 'response'").select(F.col("record_id").alias("refers_to"), F.col("key").alias("first")).dropDuplicates(["refers_to"])
     return records.join(responses, "refers_to", "left").select("key", "n_bytes", "digest", "kind", F.col("first").alias("refers_to"))

@@ -32,6 +32,8 @@ OUTSIDE_WORDS = set(
     "breadcrumb breadcrumbs cookie cookies consent gdpr notice newsletter subscribe subscription popup modal overlay comment comments respond replies disqus "
     "share sharing social related recommended widget pagination pager toolbar search login signup complementary contentinfo dialog alert skip".split()
 )
+# An article of this name is a reader's comment; its other names say nothing against it.
+COMMENT_WORDS = set("comment comments respond replies disqus".split())
 ARTICLE_WORDS = set("article entry post story main".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt s samp small span strike strong sub sup time tt u var wbr img br acronym".split())
@@ -48,6 +50,8 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ABOUT_OTHERS = re.compile(r"\b(?:no|has|with|without)[-_][a-z]+", re.I)
+"""Names such as no-sidebar, which tell what stands beside an element and not what it is."""
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -69,9 +73,9 @@ class _Open(NamedTuple):
     in_article: bool
 
 
-def _names_outside(attributes: str, in_article: bool) -> bool:
-    words = set(re.findall(r"[a-z]+", " ".join(_NAMES.findall(attributes)).lower()))
-    named = words & OUTSIDE_WORDS
+def _names_outside(tag: str, attributes: str, in_article: bool) -> bool:
+    words = set(re.findall(r"[a-z]+", _ABOUT_OTHERS.sub(" ", " ".join(_NAMES.findall(attributes))).lower()))
+    named = words & (COMMENT_WORDS if tag in ("article", "main") else OUTSIDE_WORDS)
     if named <= {"header"} and (in_article or words & ARTICLE_WORDS):
         named = set()  # the head of an article holds its title
     return bool(named) or bool(_HIDDEN.search(attributes))
@@ -130,7 +134,7 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in INLINE:
             close({"p"}, SCOPES)
         top = stack[-1]
-        outside = top.outside or tag in OUTSIDE or tag == "header" and not top.in_article or (bool(attributes) and tag not in ("html", "body") and _names_outside(attributes, top.in_article))
+        outside = top.outside or tag in OUTSIDE or tag == "header" and not top.in_article or (bool(attributes) and tag not in ("html", "body") and _names_outside(tag, attributes, top.in_article))
         if tag in INLINE:
             look.append(tag)
             stack.append(_Open(tag, top.path, outside, top.in_article))

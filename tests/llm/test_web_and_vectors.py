@@ -27,6 +27,35 @@ def test_markup_tells_the_article():
     assert texts("<nav>menu<article>story") == ["story"]
 
 
+@pytest.mark.parametrize(
+    ("page", "kept"),
+    [
+        ('<article class="post no-sidebar"><p>Story</p></article>', True),
+        ('<div class="site-content has-sidebar"><p>Story</p></div>', True),
+        ('<main class="social-science"><p>Story</p></main>', True),
+        ('<article class="comment"><p>Story</p></article>', False),
+        ('<div class="sidebar"><p>Story</p></div>', False),
+        ("<article hidden><p>Story</p></article>", False),
+    ],
+)
+def test_names_of_articles(page, kept):
+    assert [b.text for b in extraction.page_blocks(page)] == (["Story"] if kept else [])
+
+
+def test_pages_that_repeat_in_full_are_returned_once_each(spark):
+    # Made-up archive: four equal pages, two of them the same record twice.
+    records = []
+    for key in (1, 2, 3, 3):
+        body = f"HTTP/1.1 200 OK\r\nX-Key: {key}\r\nContent-Length: 1500\r\n\r\n".encode() + b"x" * 1500
+        records.append(b"http://a.example/ 192.0.2.1 20260302120000 text/html %d\n" % len(body) + body + b"\n")
+    about = b"1 0 archive\nURL IP-address Archive-date Content-type Archive-length\n"
+    head = b"filedesc://a.arc 0.0.0.0 20260302000000 text/plain %d\n" % len(about) + about + b"\n"
+    out = scratch_dir(spark, "test_repeated_pages")
+    arc.convert_archives(spark.createDataFrame([(bytearray(head + b"".join(records)),)], "content binary"), out, "X-Key")
+    found = sorted((r.key, r.kind, r.refers_to) for r in arc.archive_index(spark, out, "X-Key").collect())
+    assert found == [(1, "revisit", 3), (2, "revisit", 3), (3, "response", None), (3, "response", None)]
+
+
 def test_site_template_goes_and_articles_stay(spark):
     page = "<div><p>Story {0} of many words that no other page has, told at length {0}</p><section>Made with care</section></div>"
     rows = [(i, "http://a.example/x", page.format(i), "q") for i in range(30)]
