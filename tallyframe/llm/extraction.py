@@ -35,20 +35,26 @@ OUTSIDE_WORDS = set(
 # An article of this name is a reader's comment; its other names say nothing against it.
 COMMENT_WORDS = set("comment comments respond replies disqus".split())
 ARTICLE_WORDS = set("article entry post story main".split())
+# Parts of names such as skip-link.  A name inside a sentence counts only if these and the words above make up all of it, as share-price may be text.
+PLAIN_PARTS = set("link links btn button buttons icon icons text label item list bar box wrap wrapper container".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt s samp small span strike strong sub sup time tt u var wbr img br acronym".split())
 # An opening tag closes an open element of its group, as end tags may be left out.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("ul ol dl table article section main div body".split())
+NESTING = 256
+"""Open elements at most; deeper ones become siblings, as browsers make them at their own limit."""
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|iframe|xmp|noframes)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(script|style|title|textarea|iframe|xmp|noframes)\b.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'){0,200}+)>"
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>"
     r"|<[!?/][^>]*+>",
     re.S | re.I,
 )
+_CUT_OFF = re.compile(r"<(?:[/!?]|[a-z])", re.I)
+"""Start of a tag that the page's end cuts off."""
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _ABOUT_OTHERS = re.compile(r"\b(?:no|has|with|without)[-_][a-z]+", re.I)
 """Names such as no-sidebar, which tell what stands beside an element and not what it is."""
@@ -74,7 +80,11 @@ class _Open(NamedTuple):
 
 
 def _names_outside(tag: str, attributes: str, in_article: bool) -> bool:
-    words = set(re.findall(r"[a-z]+", _ABOUT_OTHERS.sub(" ", " ".join(_NAMES.findall(attributes))).lower()))
+    names = _ABOUT_OTHERS.sub(" ", " ".join(_NAMES.findall(attributes))).lower()
+    if tag in INLINE:
+        parts = (set(re.findall(r"[a-z]+", name)) for name in names.split())
+        return any(p & OUTSIDE_WORDS and p <= OUTSIDE_WORDS | PLAIN_PARTS for p in parts) or bool(_HIDDEN.search(attributes))
+    words = set(re.findall(r"[a-z]+", names))
     named = words & (COMMENT_WORDS if tag in ("article", "main") else OUTSIDE_WORDS)
     if named <= {"header"} and (in_article or words & ARTICLE_WORDS):
         named = set()  # the head of an article holds its title
@@ -82,7 +92,13 @@ def _names_outside(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order, without parts that their markup marks as no article text."""
+    """Text blocks of a page in order, without parts that their markup marks as no article text.
+
+    The time taken grows with the page's length, whatever is left open in it.
+    """
+    cut = _CUT_OFF.search(page, page.rfind(">") + 1)
+    if cut and not _MARKUP.match(page, cut.start()):
+        page = page[: cut.start()]
     stack = [_Open("", "", False, False)]
     blocks: list[Block] = []
     held: list[str] = []
@@ -134,6 +150,8 @@ def page_blocks(page: str) -> list[Block]:
         elif tag not in INLINE:
             close({"p"}, SCOPES)
         top = stack[-1]
+        if len(stack) > NESTING:
+            stack.pop()
         outside = top.outside or tag in OUTSIDE or tag == "header" and not top.in_article or (bool(attributes) and tag not in ("html", "body") and _names_outside(tag, attributes, top.in_article))
         if tag in INLINE:
             look.append(tag)
@@ -192,7 +210,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     White space in a block becomes one space.  A null page counts as empty and
     gives an empty text; a page without a host in its url is judged by its
-    markup alone.  Template branches go only while they hold less than half of
+    markup alone.  Very long pages are read whole.  Template branches go only while they hold less than half of
     the page's text, so a site of near copies keeps its articles.  Repeated rows
     give repeated results; an empty table gives an empty one.
     """

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -129,3 +130,23 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     assert vector_graph.audit_recall(table, found, queries=100) >= 0.9
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(x), len(vectors)))
     assert vector_graph.similar_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ("<p>The <a class='share-price'>ABC</a> rose <a class='share'>Share</a><a class='skip-link'>Skip</a>", "The ABC rose"),
+        ("<p>a < b and 3 <4", "a < b and 3 <4"),
+        ("<p>text<a href='x", "text"),
+        ("<p>text<!-- never closed", "text"),
+    ],
+)
+def test_words_in_sentences_stay_and_cut_tags_go(page, want):
+    assert "\n\n".join(b.text for b in extraction.page_blocks(page)) == want
+
+
+@pytest.mark.parametrize("unit", ["<a", '<a ">"', "<b>", "<div>", "<i><b></u>"])
+def test_a_page_of_open_tags_is_read_in_time(unit):
+    start = time.process_time()
+    assert extraction.page_blocks(unit * (1_000_000 // len(unit)) + "<p>end</p>")[-1].text == "end" or unit == "<a"
+    assert time.process_time() - start < 20  # for a megabyte; a quadratic search takes hours
