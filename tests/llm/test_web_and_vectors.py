@@ -148,5 +148,5 @@ def test_words_in_sentences_stay_and_cut_tags_go(page, want):
 @pytest.mark.parametrize("unit", ["<a", '<a ">"', "<b>", "<div>", "<i><b></u>"])
 def test_a_page_of_open_tags_is_read_in_time(unit):
     start = time.process_time()
-    assert extraction.page_blocks(unit * (1_000_000 // len(unit)) + "<p>end</p>")[-1].text == "end" or unit == "<a"
+    assert extraction.page_blocks(unit * (1_000_000 // len(unit)) + "<p>end</p>")[-1].text.endswith("end")
     assert time.process_time() - start < 20  # for a megabyte; a quadratic search takes hours
