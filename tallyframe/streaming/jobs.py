@@ -10,7 +10,10 @@ any point:
 * upserted tables are *upsert logs*: each batch writes the changed keys with
   their new values under its own ``batch_id`` folder, and ``read_upserts``
   resolves the latest value per key.  ``compact_upserts`` folds the log into
-  one snapshot for readers that want a plain table.
+  one snapshot for readers that want a plain table;
+* counts are *increments*: each batch writes what it adds, and ``read_sums``
+  sums them.  ``compact_sums`` folds them into a snapshot, from which
+  ``read_sums`` goes on with later batches only.
 
 Redelivered log lines share ``log_id`` and ``received_at``.  Each batch leaves out
 the ids already stored for its own arrival dates, so a copy is found however
@@ -77,7 +80,7 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def compact_upserts(spark: SparkSession, path: str, key: list[str], schema: str, snapshot: str) -> None:
-    """Write the current table of an upsert log as one snapshot folder."""
+    """Write the current table of an upsert log as one snapshot folder; for tables of increments see ``compact_sums``."""
     read_upserts(spark, path, key, schema).write.mode("overwrite").parquet(snapshot)
 
 
@@ -140,9 +143,26 @@ def stream_logins_per_user(
     return _run(read_stream(spark, source, "activity_log", files_per_batch).writeStream.foreachBatch(batch), checkpoint, available_now, timeout)
 
 
-def read_sums(spark: SparkSession, path: str, key: list[str], value: str, schema: str) -> DataFrame:
-    """The current table of per-batch increments: the sum of ``value`` for each key."""
-    return read_appends(spark, path, schema).groupBy(*key).agg(F.sum(value).cast("long").alias(value))
+def read_sums(spark: SparkSession, path: str, key: list[str], value: str, schema: str, snapshot: str | None = None) -> DataFrame:
+    """The current table of per-batch increments: the sum of ``value`` for each key.
+
+    With a ``snapshot`` of ``compact_sums``, only the batches after it are added to it.
+    """
+    log = _read_log(spark, path, schema)
+    if snapshot:
+        held = spark.read.parquet(snapshot)
+        last = held.agg(F.max("last_batch")).first()[0]
+        log = log.filter(F.col("batch_id") > (-1 if last is None else last)).select(*key, value).unionByName(held.select(*key, value))
+    return log.groupBy(*key).agg(F.sum(value).cast("long").alias(value))
+
+
+def compact_sums(spark: SparkSession, path: str, key: list[str], value: str, schema: str, snapshot: str) -> None:
+    """Write the sums of all batches so far to the new folder ``snapshot``, with the last batch they hold.
+
+    Run it while the stream stands still, as a replayed batch would count twice.
+    """
+    last = _read_log(spark, path, schema).agg(F.max("batch_id")).first()[0]
+    read_sums(spark, path, key, value, schema).withColumn("last_batch", F.lit(last).cast("long")).write.parquet(snapshot)
 
 
 def logins_table(spark: SparkSession, out: str) -> DataFrame:
@@ -155,8 +175,10 @@ def stream_hourly_action_counts(
     """Counts per event-time hour and action; rows more than 2 hours late go to ``out/late``.
 
     Each batch adds the counts of its new lines (``hourly_counts_table``).  An
-    hour is closed once lines arrive over 2 hours after its end
-    (``final_hourly_counts``), whatever times other lines are stamped with.
+    hour is closed once arrivals have reached its end + 2 hours, whatever times
+    other lines are stamped with.  The batch that closes it writes its counts to
+    ``out/final`` (``final_hourly_counts``), once: a line whose file lands after
+    that still counts in the current table, but not there.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("logged_at")
     is_late = F.col("logged_at").isNull() | (delay > L.LATE_AFTER_SECONDS * 1_000_000)
@@ -167,20 +189,41 @@ def stream_hourly_action_counts(
         _write_batch(parsed.filter(is_late).select(*PARSED_SCHEMA_COLS), f"{out}/late", batch_id)
         counts = parsed.filter(~is_late).groupBy(F.window("logged_at", "1 hour").alias("w"), "action").agg(F.count(F.lit(1)).alias("cnt"))
         _write_batch(counts.select(F.col("w.start").alias("window_start"), "action", "cnt"), f"{out}/counts", batch_id)
+        _close_hours(new, out, batch_id)
         new.unpersist()
 
     return _run(read_stream(spark, source, "activity_log", files_per_batch).writeStream.foreachBatch(batch), checkpoint, available_now, timeout)
 
 
+def _close_hours(new: DataFrame, out: str, batch_id: int) -> None:
+    """Write the counts of the hours that this batch's arrivals close.
+
+    The latest arrival so far is handed on from batch to batch, so a replayed
+    batch closes the same hours again, under its own folder.
+    """
+    spark = new.sparkSession
+    before = _read_log(spark, f"{out}/arrivals/batch_id={batch_id - 1}", "latest long").agg(F.max("latest")).first()[0]
+    now = new.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    latest = max((t for t in (before, now) if t is not None), default=None)
+    open_for = (3600 + L.LATE_AFTER_SECONDS) * 1_000_000
+    start = F.col("window_start")
+    closing = start <= F.timestamp_micros(F.lit(None if latest is None else latest - open_for).cast("long"))
+    if before is not None:
+        closing &= start > F.timestamp_micros(F.lit(before - open_for).cast("long"))
+    _write_batch(hourly_counts_table(spark, out).filter(closing), f"{out}/final", batch_id)
+    _write_batch(spark.createDataFrame([(latest,)], "latest long"), f"{out}/arrivals", batch_id)
+
+
 def final_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The hours whose lines have all had 2 hours to arrive, by the latest arrival so far."""
-    latest = read_appends(spark, f"{out}/ids", IDS_SCHEMA).agg(F.max("received_at").alias("latest"))
-    closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.make_dt_interval(secs=F.lit(L.LATE_AFTER_SECONDS)) < F.col("latest")
-    return hourly_counts_table(spark, out).join(F.broadcast(latest), closed).drop("latest")
+    """The counts of closed hours, as the batches that closed them wrote them."""
+    return read_appends(spark, f"{out}/final", HOURLY_SCHEMA)
+
+
+HOURLY_SCHEMA = "window_start timestamp, action string, cnt long"
 
 
 def hourly_counts_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_sums(spark, f"{out}/counts", ["window_start", "action"], "cnt", "window_start timestamp, action string, cnt long")
+    return read_sums(spark, f"{out}/counts", ["window_start", "action"], "cnt", HOURLY_SCHEMA)
 
 
 def stream_pageview_upsert(

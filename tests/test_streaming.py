@@ -125,3 +125,38 @@ def test_lines_that_land_late_or_carry_future_stamps_cost_no_rows(spark):
     assert {tuple(r) for r in jobs.logins_table(spark, f"{out}/stream_logins_per_user").collect()} == {("ann", 1), ("bob", 2), ("eve", 1)}
     counts = {r["window_start"].day: r["cnt"] for r in jobs.hourly_counts_table(spark, f"{out}/stream_hourly_action_counts").collect()}
     assert counts == {3: 2, 4: 1, 5: 1}
+
+
+def test_an_hour_closes_at_its_limit_and_once_when_its_batch_is_replayed(spark):
+    root = scratch_dir(spark, "test_stream_closing")
+    schema = "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string"
+    midnight = dt.datetime(2026, 3, 2)
+    src, out, ck = f"{root}/landing/*", f"{root}/out", f"{root}/ck"
+
+    def closed():
+        return sorted((r["window_start"].hour, r["cnt"]) for r in jobs.final_hourly_counts(spark, out).collect())
+
+    # Made-up log: lines just before, at and well after the time at which the first hour closes.
+    for i, (minutes, want) in enumerate([(10, []), (179, []), (180, [(0, 1)]), (600, [(0, 1), (2, 1), (3, 1)])]):
+        at = midnight + dt.timedelta(minutes=minutes)
+        _arrive(spark, spark.createDataFrame([(i, at, at, "logs/a", "ann\tlogin\tip1")], schema), root, i)
+        jobs.stream_hourly_action_counts(spark, src, out, ck)
+        assert closed() == want
+        last = max(int(f) for f in os.listdir(f"{ck}/commits") if f.isdigit())
+        for name in (str(last), f".{last}.crc"):  # as a crash before the commit leaves it
+            if os.path.exists(f"{ck}/commits/{name}"):
+                os.remove(f"{ck}/commits/{name}")
+        jobs.stream_hourly_action_counts(spark, src, out, ck)
+        assert closed() == want
+
+
+def test_increments_are_summed_when_compacted(spark):
+    root = scratch_dir(spark, "test_compact_sums")
+    table = (f"{root}/log", ["url"], "pageview", "url string, pageview long")
+    for i, rows in enumerate([[("/a", 2), ("/b", 1)], [("/a", 1)], [("/b", 4), ("/c", 1)]]):
+        if i == 2:
+            jobs.compact_sums(spark, *table, f"{root}/snapshot")
+            assert {(r["url"], r["pageview"]) for r in spark.read.parquet(f"{root}/snapshot").collect()} == {("/a", 3), ("/b", 1)}
+        spark.createDataFrame(rows, table[3]).write.parquet(f"{root}/log/batch_id={i}")
+    for snapshot in (None, f"{root}/snapshot"):
+        assert {tuple(r) for r in jobs.read_sums(spark, *table, snapshot).collect()} == {("/a", 3), ("/b", 5), ("/c", 1)}
