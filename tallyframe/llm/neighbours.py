@@ -1,15 +1,17 @@
 """Nearest vectors by inner product, found in a neighbour graph.
 
-The graph is built by NN-descent.  It starts from near vectors in the leaves of
-a few random hyperplane trees.  Each round then joins every vector's neighbours,
+Vectors are dealt at random to cells of bounded size, and each cell has a graph
+of its own, built by NN-descent.  It starts from near vectors in the leaves of a
+few random hyperplane trees.  Each round then joins every vector's neighbours,
 forward and backward, with one another: vectors that share a neighbour are often
-near themselves.  A query enters the graph at its own neighbours and follows the
-best links greedily.
-
-The joins run in cells, which are leaves of the first tree.  A cell holds the
-lists of its vectors and one copy of each vector that they name, so a vector is
-sent once to each cell and not once to each list.  Vectors are compared as
-half-precision numbers until the end; results are scored on the originals.
+near themselves.
+
+A query enters the graph of every cell at the best of some spread-out vectors and
+follows the best links greedily.  Links never leave a cell, so no walk ends at a
+vector whose list is elsewhere, and the share of the nearest vectors that is found
+doesn't fall as the table grows.  The number of walks is that of queries times
+cells.  Vectors are compared as half-precision numbers until the end; results are
+scored on the originals.
 """
 
 from __future__ import annotations
@@ -25,10 +27,15 @@ from tallyframe.session import scratch_dir
 NEAREST, BACKWARD, OFFERS = 32, 24, 20
 """Links kept from and to each vector, and new ones offered to it in a round; the recall is measured."""
 TREES, LEAF, CELL = 3, 2_500, 16_000
-"""Starting trees, and vectors aimed at for a leaf and a cell; larger ones are dealt into parts."""
+"""Starting trees, and vectors aimed at for a leaf and a cell; larger leaves are dealt into parts."""
 SAMPLE = 10_000
 """Most vectors that the trees are fitted on; every vector is placed."""
-BEAM, ROUNDS, AUDITED, RECALL = 192, 1, 200, 0.93
+BEAM, NARROW, ROUNDS, AUDITED, RECALL = 192, 96, 1, 200, 0.93
+"""Vectors that a walk keeps in view in a single cell, and at least that many where several cells share the nearest ones."""
+QUERIES = 4_000
+"""Queries aimed at for a task."""
+SPREAD, ENTRIES = 8, 16
+"""One in so many vectors of a cell may be an entry, and each query takes the best ones."""
 
 
 def _saved(frame: DataFrame, label: str) -> DataFrame:
@@ -56,7 +63,7 @@ def _placed(points: DataFrame) -> DataFrame:
     by_size: dict[int, list] = {}
     for (vector,) in sample:
         by_size.setdefault(len(vector), []).append(vector)
-    depths = [max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))] * TREES + [max(0, int(np.ceil(np.log2(max(total, 1) / CELL))))]
+    depths = [max(0, int(np.ceil(np.log2(max(min(total, CELL), 1) / LEAF))))] * TREES
     trees = {}
     for size, rows in by_size.items():
         planes = np.random.default_rng(size).normal(size=(size, sum(depths)))
@@ -65,7 +72,7 @@ def _placed(points: DataFrame) -> DataFrame:
 
     def place(batches):
         for batch in batches:
-            vectors, leaves, cells = [], [], []
+            vectors, leaves = [], []
             for values in batch.column(1).to_pylist():
                 x = np.array(values, np.float64)
                 vectors.append((x / longest).astype(np.float16).tobytes())
@@ -77,15 +84,16 @@ def _placed(points: DataFrame) -> DataFrame:
                 at, own = 0, []
                 for tree, depth in enumerate(depths):
                     code = int(sides[at : at + depth] @ (1 << np.arange(depth))) if depth else 0
-                    own.append((len(x) << 44) + (tree << 40) + code)  # only vectors of one size are compared
+                    own.append((tree << 40) + code)
                     at += depth
-                leaves.append(own[:-1])
-                cells.append(own[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary()), pa.array(leaves, pa.list_(pa.int64())), pa.array(cells, pa.int64())], ["id", "vector", "leaves", "cell"])
+                leaves.append(own)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary()), pa.array(leaves, pa.list_(pa.int64()))], ["id", "vector", "leaves"])
 
     kind = points.schema["id"].dataType.simpleString()
-    placed = _saved(points.select("id", "vector").mapInArrow(place, f"id {kind}, vector binary, leaves array<long>, cell long"), "vector-cells")
-    return _saved(_in_parts(placed, "cell", CELL), "vector-parts")
+    placed = points.select("id", "vector").mapInArrow(place, f"id {kind}, vector binary, leaves array<long>")
+    dealt = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(max(1, -(-total // CELL))))
+    # Only vectors of one size are compared.
+    return _saved(placed.withColumn("cell", F.shiftleft(F.octet_length("vector").cast("long"), 32) + dealt), "vector-cells")
 
 
 def _in_parts(rows: DataFrame, key: str, limit: int) -> DataFrame:
@@ -98,7 +106,7 @@ def _in_parts(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def _first_links(placed: DataFrame) -> DataFrame:
     """(id, near, score): each vector's nearest ones of its leaves."""
     kind = placed.schema["id"].dataType.simpleString()
-    leaves = _in_parts(placed.select("id", "vector", F.explode("leaves").alias("leaf")), "leaf", LEAF)
+    leaves = _in_parts(placed.select("id", "vector", "cell", F.explode("leaves").alias("leaf")).withColumn("leaf", F.xxhash64("cell", "leaf")).drop("cell"), "leaf", LEAF)
 
     def link(batches):
         for group in groups_of(batches, ["leaf"]):
@@ -117,39 +125,29 @@ def _first_links(placed: DataFrame) -> DataFrame:
 
 
 def _cells(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """(cell, id, near, worst, offers, vector): the lists of a cell's vectors, then every vector that they name.
+    """(cell, id, vector, near, worst): each vector with its own links and the best of those that lead to it.
 
-    A list holds its vector's own links and the best of those that lead to it.
-    ``worst`` is the score that a new link of the vector must beat, and
-    ``offers`` the number of new links that the cell may offer it: the more cells
-    name a vector, the fewer each.
+    ``worst`` is the score that a new link of the vector must beat.
     """
     backward = _top(links.select(F.col("near").alias("id"), F.col("id").alias("near"), "score"), "id", BACKWARD)
     worst = F.when(F.count("own") >= NEAREST, F.min("own")).otherwise(F.lit(float("-inf"))).cast("float")
     both = links.withColumn("own", F.col("score")).unionByName(backward.withColumn("own", F.lit(None).cast("float")))
     lists = both.groupBy("id").agg(F.collect_set("near").alias("near"), worst.alias("worst"))
-    lists = _saved(placed.select("id", "cell").join(lists, "id"), "vector-lists")
-    named = lists.select("cell", F.explode(F.concat("near", F.array("id"))).alias("id")).distinct()
-    cells = F.count("*").over(Window.partitionBy("id"))
-    vectors = named.withColumn("offers", F.ceil(F.lit(OFFERS) / cells).cast("int")).join(placed.select("id", "vector").join(lists.select("id", "worst"), "id"), "id")
-    near = lists.schema["near"].dataType
-    lists = lists.withColumns({"vector": F.lit(None).cast("binary"), "offers": F.lit(None).cast("int")})
-    return lists.unionByName(vectors.withColumn("near", F.lit(None).cast(near))).select("cell", "id", "near", "worst", "offers", "vector")
+    # A vector alone in its cell has no links.
+    filled = {"near": F.coalesce("near", F.array().cast(lists.schema["near"].dataType)), "worst": F.coalesce("worst", F.lit(float("-inf")).cast("float"))}
+    return _saved(placed.select("cell", "id", "vector").join(lists, "id", "left").withColumns(filled), "vector-lists").select("cell", "id", "vector", "near", "worst")
 
 
 class _Cell:
-    """A cell's vectors in order of their ids, and the lists as places among them (filled up with the vector itself)."""
+    """A cell's vectors in order of their ids, and their lists as places among them (filled up with the vector itself)."""
 
     def __init__(self, group: pa.Table):
-        named = group.filter(pa.compute.is_valid(group.column("vector"))).sort_by("id")
-        lists = group.filter(pa.compute.is_valid(group.column("near")))
-        self.ids, self.x = named.column("id").to_numpy(), _matrix(named.column("vector"))
-        self.worst, self.offers = named.column("worst").to_numpy(), named.column("offers").to_numpy()
-        self.owners = np.searchsorted(self.ids, lists.column("id").to_numpy())
-        near = lists.column("near").combine_chunks()
+        group = group.sort_by("id")
+        self.ids, self.x, self.worst = group.column("id").to_numpy(), _matrix(group.column("vector")), group.column("worst").to_numpy()
+        near = group.column("near").combine_chunks()
         ends = near.offsets.to_numpy()
         sizes = np.diff(ends)
-        self.near = np.repeat(self.owners[:, None], NEAREST + BACKWARD, axis=1)
+        self.near = np.repeat(np.arange(len(self.ids))[:, None], NEAREST + BACKWARD, axis=1)
         row = np.repeat(np.arange(len(sizes)), sizes)
         self.near[row, np.arange(len(row)) - np.repeat(ends[:-1] - ends[0], sizes)] = np.searchsorted(self.ids, near.flatten().to_numpy())
 
@@ -175,7 +173,7 @@ def _descend(placed: DataFrame, links: DataFrame) -> DataFrame:
                     order = np.lexsort((-score, pairs // n))
                     pairs, score = pairs[order], score[order]
                     owner = pairs // n
-                    kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < cell.offers[owner]
+                    kept = np.arange(len(owner)) - np.searchsorted(owner, owner) < OFFERS
                     held = [(pairs[kept], score[kept])]
             pairs, score = held[0] if held else (np.zeros(0, np.int64), np.zeros(0, np.float32))
             yield pa.RecordBatch.from_arrays([pa.array(cell.ids[pairs // n]), pa.array(cell.ids[pairs % n]), pa.array(score, pa.float32())], ["id", "near", "score"])
@@ -185,56 +183,60 @@ def _descend(placed: DataFrame, links: DataFrame) -> DataFrame:
     return _saved(_top(merged, "id", NEAREST), "vector-links")
 
 
-def _follow(cell: _Cell, row: np.ndarray, query: np.ndarray, entries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and scores of the ``count`` best vectors met on a greedy walk from ``entries``; ``row`` has each vector's list or -1."""
+def _follow(cell: _Cell, query: np.ndarray, entries: np.ndarray, beam_size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of the ``count`` best vectors met on a greedy walk from ``entries``."""
     seen = np.zeros(len(cell.ids), bool)
     seen[entries] = True
     beam, score = entries, cell.x[entries] @ query
     walked = np.zeros(len(cell.ids), bool)
     while True:
-        ahead = beam[(row[beam] >= 0) & ~walked[beam]][: BEAM // 4]
+        ahead = beam[~walked[beam]][: beam_size // 4]
         if not len(ahead):
             return beam[:count], score[:count]
         walked[ahead] = True
-        new = np.unique(cell.near[row[ahead]])
-        new = new[~seen[new]]
+        new = cell.near[ahead].ravel()
+        new = np.unique(new[~seen[new]])
         seen[new] = True
         beam, score = np.concatenate([beam, new]), np.concatenate([score, cell.x[new] @ query])
-        order = np.argsort(-score, kind="stable")[:BEAM]
+        order = np.argsort(-score, kind="stable")[:beam_size]
         beam, score = beam[order], score[order]
 
 
-def _search(placed: DataFrame, cells: DataFrame, entries: DataFrame, count: int) -> DataFrame:
-    """(id, near, score): the best ``count`` vectors found for each query ``id`` from its ``entries`` (id, near)."""
+def _search(placed: DataFrame, cells: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """(id, near, score): the best ``count`` vectors that each query ``id`` finds in all cells."""
     kind = placed.schema["id"].dataType.simpleString()
-    homes = placed.select(F.col("id").alias("near"), "cell")
-    asked = entries.join(homes, "near").groupBy("id", "cell").agg(F.collect_set("near").alias("near")).join(placed.select("id", "vector"), "id")
-    # A cell that very many queries enter is sent to several tasks, each with a share of them.
-    asked = _saved(asked, "vector-queries")
-    parts = asked.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
-    asked = asked.join(parts, "cell").select("cell", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("asks"), "id", "near", F.lit(None).cast("float").alias("worst"), F.lit(None).cast("int").alias("offers"), "vector")
-    sent = cells.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("asks", F.lit(False))
-    rows = sent.select(asked.columns).unionByName(asked)
+    size = F.octet_length("vector").alias("size")
+    every = cells.groupBy("cell", size).agg(F.count("*").alias("held"))
+    shared = every.groupBy("size").agg(F.count("*").alias("cells"))
+    asked = placed.join(queries, "id", "left_semi").select("id", "vector", size)
+    # The queries of a cell are dealt to several tasks, each of which gets the cell.
+    parts = asked.groupBy("size").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("parts"))
+    homes = _saved(every.join(shared, "size").join(parts, "size").select("size", "cell", "cells", "parts"), "vector-homes")
+    nothing = {"near": F.lit(None).cast(cells.schema["near"].dataType), "worst": F.lit(None).cast("float"), "asks": F.lit(True)}
+    asked = asked.join(F.broadcast(homes), "size").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumns(nothing)
+    sent = cells.join(F.broadcast(homes), "cell").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("asks", F.lit(False))
+    columns = ["cell", "part", "cells", "asks", "id", "vector", "near", "worst"]
+    rows = sent.select(columns).unionByName(asked.select(columns))
 
     def follow(batches):
         for group in groups_of(batches, ["cell", "part"]):
             asks = group.column("asks")
-            queries, rest = group.filter(asks), group.filter(pa.compute.invert(asks))
-            if not rest.num_rows:  # vectors without any links
-                continue
-            cell = _Cell(rest)
-            row = np.full(len(cell.ids), -1)
-            row[cell.owners] = np.arange(len(cell.owners))
-            near = queries.column("near").to_pylist()
-            for start in range(0, len(near), 1024):
+            queries, cell = group.filter(asks), _Cell(group.filter(pa.compute.invert(asks)))
+            # The more cells share the nearest vectors, the fewer each of them holds.
+            beam_size = max(NARROW, BEAM // group.column("cells")[0].as_py())
+            spread = np.arange(0, len(cell.ids), SPREAD)
+            for start in range(0, queries.num_rows, 1024):
                 own = queries.slice(start, 1024)
-                found = [_follow(cell, row, q, np.flatnonzero(np.isin(cell.ids, e)), count) for q, e in zip(_matrix(own.column("vector")), near[start : start + 1024], strict=True)]
-                ids = np.repeat(own.column("id").to_numpy(), [len(b) for b, _ in found])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(cell.ids[np.concatenate([b for b, _ in found])]), pa.array(np.concatenate([s for _, s in found]))], ["id", "near", "score"])
+                ids, x = own.column("id").to_numpy(), _matrix(own.column("vector"))
+                entries = spread[np.argsort(-(x @ cell.x[spread].T), axis=1)[:, :ENTRIES]] if len(spread) > ENTRIES else np.repeat(spread[None], len(ids), axis=0)
+                itself = np.minimum(np.searchsorted(cell.ids, ids), len(cell.ids) - 1)
+                found = [_follow(cell, q, np.union1d(e, i) if cell.ids[i] == name else e, beam_size, count) for name, q, e, i in zip(ids, x, entries, itself, strict=True)]
+                owners = np.repeat(ids, [len(b) for b, _ in found])
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(cell.ids[np.concatenate([b for b, _ in found])]), pa.array(np.concatenate([s for _, s in found]))], ["id", "near", "score"])
 
     order = ["cell", "part"]
     found = rows.repartition(*order).sortWithinPartitions(*order).mapInArrow(follow, f"id {kind}, near {kind}, score float")
-    return _saved(_top(found.repartition("id").dropDuplicates(["id", "near"]), "id", count), "vectors-found")
+    return _saved(_top(found, "id", count), "vectors-found")
 
 
 def _recall(placed: DataFrame, found: DataFrame, count: int) -> float:
@@ -280,8 +282,8 @@ def nearest_vectors(vectors: DataFrame, asked, count: int = 20, id_col: str = "v
     members with the smallest ids.  An empty table gives an empty result.
 
     The search is measured against brute force on up to ``AUDITED`` queries.
-    Below a recall of ``RECALL`` the graph is improved and searched again from
-    what was found; a search that still stays below 0.9 fails.
+    Below a recall of ``RECALL`` the graph is improved and searched again; a
+    search that still stays below 0.9 fails.
     """
     values = F.transform(vector_col, lambda v: v.cast("double") + 0.0)
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -294,14 +296,10 @@ def nearest_vectors(vectors: DataFrame, asked, count: int = 20, id_col: str = "v
     links = _first_links(placed)
     queries = members.where("asks").select(F.col("near").alias("id")).distinct()
     wanted = 2 * count
-    entries = None
     for _ in range(4):
         for _ in range(ROUNDS):
             links = _descend(placed, links)
-        own = queries.withColumn("near", F.col("id"))
-        start = links.join(queries, "id", "left_semi").select("id", "near").unionByName(own)
-        found = _search(placed, _cells(placed, links), start if entries is None else start.unionByName(entries).distinct(), wanted)
-        entries = found.select("id", "near")
+        found = _search(placed, _cells(placed, links), queries, wanted)
         recall = _recall(placed, found.where("id <> near"), count)
         if recall >= RECALL:
             break

@@ -136,6 +136,19 @@ def test_nearest_vectors_match_brute_force(spark, vectors, monkeypatch):
     assert hits / (8 * len(found)) >= 0.9
 
 
+def test_nearest_vectors_are_found_across_many_cells(spark, monkeypatch):
+    for name, size in {"LEAF": 150, "CELL": 250, "NEAREST": 8, "BACKWARD": 6, "BEAM": 32, "NARROW": 32}.items():
+        monkeypatch.setattr(neighbours, name, size, raising=False)
+    # Made-up vectors without any clusters, so the nearest ones of a query lie in all cells.
+    x = np.random.default_rng(8).normal(size=(6000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_vectors(table, F.col("vec_id") % 100 == 0, 10).collect()
+    close = x[::100] @ x.T
+    close[np.arange(60), np.arange(0, 6000, 100)] = -np.inf
+    true = {(q * 100, int(i)) for q, near in enumerate(np.argsort(-close, axis=1)[:, :10]) for i in near}
+    assert len(rows) == 600 and len(true & {(r.query_id, r.vec_id) for r in rows}) / 600 >= 0.9
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (20, [1.0, 1.0]), (3, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     got = sorted(tuple(r) for r in neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0).select("query_id", "rank", "vec_id", "score").collect())
