@@ -94,12 +94,19 @@ QUARANTINE_SCHEMA = "log_id long, line string, reason string"
 IDS_SCHEMA = "log_id long, received_at timestamp, day date"
 
 
+LINES_PER_TASK = 250_000
+"""Most lines of a batch that one task compares by id, about; larger batches take more tasks."""
+
+
 def _new_lines(df: DataFrame, out: str, batch_id: int) -> DataFrame:
     """The batch's lines that no other batch has stored, once each; their ids are stored under ``out/ids``."""
     spark = df.sparkSession
-    dated = df.dropDuplicates(["log_id"]).withColumn("day", F.to_date("received_at"))
-    days = [r["day"] for r in dated.select("day").distinct().collect()]
-    stored = _read_log(spark, f"{out}/ids", IDS_SCHEMA).filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
+    day = F.to_date("received_at").alias("day")
+    lines = {r["day"]: r["lines"] for r in df.groupBy(day).agg(F.count(F.lit(1)).alias("lines")).collect()}
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(lines.values()) // LINES_PER_TASK))
+    # Dealt out before copies are dropped, or each task would first sort all lines of the files it reads.
+    dated = df.repartition(tasks, "log_id").dropDuplicates(["log_id"]).select("*", day)
+    stored = _read_log(spark, f"{out}/ids", IDS_SCHEMA).filter(F.col("day").isin(list(lines)) & (F.col("batch_id") != batch_id))
     new = dated.join(stored.select("log_id"), "log_id", "left_anti").persist()
     new.select("log_id", "received_at", "day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/ids/batch_id={batch_id}")
     return new

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tallyframe.session import scratch_dir
 from tallyframe.streaming import jobs
 
@@ -160,3 +163,18 @@ def test_increments_are_summed_when_compacted(spark):
         spark.createDataFrame(rows, table[3]).write.parquet(f"{root}/log/batch_id={i}")
     for snapshot in (None, f"{root}/snapshot"):
         assert {tuple(r) for r in jobs.read_sums(spark, *table, snapshot).collect()} == {("/a", 3), ("/b", 5), ("/c", 1)}
+
+
+@pytest.mark.parametrize("job", [jobs.stream_hourly_action_counts])
+def test_a_long_batch_is_shared_by_more_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(jobs, "LINES_PER_TASK", 50)
+    root = scratch_dir(spark, "test_stream_long_batch")
+    schema = "log_id long, logged_at timestamp, received_at timestamp, source_file string, line string"
+    t0 = dt.datetime(2026, 3, 2)
+    # Made-up log in which every line is delivered twice.
+    _arrive(spark, spark.createDataFrame([(i // 2, t0, t0, "logs/a", "ann\tlogin\tip1") for i in range(2000)], schema), root, 0)
+    job(spark, f"{root}/landing/*", f"{root}/out", f"{root}/ck")
+    ids = spark.read.parquet(f"{root}/out/ids")
+    assert sorted(r["log_id"] for r in ids.collect()) == list(range(1000))
+    held = [r["count"] for r in ids.groupBy(F.input_file_name()).count().collect()]
+    assert len(held) > 30 and max(held) <= 50
