@@ -165,7 +165,7 @@ def test_increments_are_summed_when_compacted(spark):
         assert {tuple(r) for r in jobs.read_sums(spark, *table, snapshot).collect()} == {("/a", 3), ("/b", 5), ("/c", 1)}
 
 
-@pytest.mark.parametrize("job", [jobs.stream_hourly_action_counts, jobs.stream_logins_per_user])
+@pytest.mark.parametrize("job", [jobs.stream_hourly_action_counts, jobs.stream_logins_per_user, jobs.stream_parse_activity_log])
 def test_a_long_batch_is_shared_by_more_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(jobs, "LINES_PER_TASK", 50)
     root = scratch_dir(spark, "test_stream_long_batch")
