@@ -127,7 +127,7 @@ class PieceEncoder:
             starts = [self.convert(ids) for ids in self._whole([pieces[0] for pieces in cut])]
             cut = [pieces[1:] for pieces in cut]
         missing = set(chain.from_iterable(cut)).difference(self.cache)
-        again = missing.intersection(self.older)
+        again = self.older.keys() & missing  # reads the smaller of the two; set.intersection would read all of a dict
         self.cache.update((p, self.older[p]) for p in again)
         if new := list(missing - again):
             self.cache.update(self.values_of(new))

@@ -135,3 +135,13 @@ def test_ids_do_not_depend_on_what_was_encoded_before(name):
     for order in (words, words[::-1], [f"{a} {b}" for a in words for b in words]):
         for text in order:
             assert sum(encoder([text])[0], []) == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_remembered_pieces_are_looked_up_not_read_through():
+    class Unread(dict):
+        def __iter__(self):
+            raise AssertionError("all pieces were read")
+
+    encoder = PieceEncoder(load("byte_bpe_50k.json"), list)
+    encoder.older = Unread({"there": [1], "other": [2], "third": [3]})
+    assert encoder(["hello there"])[0][1:] == [[1]]
