@@ -4,7 +4,7 @@ Corpora repeat most of their words, so a text is cut at its spaces and each
 distinct piece goes through the tokenizers library once per worker.  A cut is
 made only where no token of the library can span it:
 
-* vocabularies that drop white space never join text across a space;
+* vocabularies that drop white space never join text across a space or line end;
 * byte-level vocabularies start a token at the last space before a word, so a
   space is a cut when the next character isn't white space.
 """
@@ -114,7 +114,7 @@ class PieceEncoder:
 
     def __call__(self, texts: Sequence[str]) -> list[list]:
         """For each text, the converted values of its pieces in order."""
-        cut = [(t if self.keeps_space else _lowered(t)).split(" ") for t in texts]
+        cut = [(t if self.keeps_space else _lowered(t).replace("\n", " ")).split(" ") for t in texts]
         if self.keeps_space:
             for i, pieces in enumerate(cut):
                 # An empty piece or one that starts with white space: its space belongs to a longer run.

@@ -145,3 +145,10 @@ def test_remembered_pieces_are_looked_up_not_read_through():
     encoder = PieceEncoder(load("byte_bpe_50k.json"), list)
     encoder.older = Unread({"there": [1], "other": [2], "third": [3]})
     assert encoder(["hello there"])[0][1:] == [[1]]
+
+
+def test_words_around_a_line_end_are_remembered_apart():
+    encoder = PieceEncoder(load("word_bpe_49k.json"), list)
+    for text in ("One two.\nThree\n\nfour \n 's", "a\n<|endoftext|>\nb"):
+        assert sum(encoder([text])[0], []) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"two.", "three", "four"} <= encoder.cache.keys()
