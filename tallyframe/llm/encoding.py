@@ -7,6 +7,9 @@ made only where no token of the library can span it:
 * vocabularies that drop white space never join text across a space or line end;
 * byte-level vocabularies start a token at the last space before a word, so a
   space is a cut when the next character isn't white space.
+
+Where ids are wanted and a token that starts with a space tells where a piece
+starts, the distinct pieces of many texts go through the library as one text.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from array import array
 from collections.abc import Callable, Sequence
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 CACHE_ENTRIES = 600_000
 """Distinct pieces a worker remembers, about 200 bytes each; it bounds memory, not results."""
 
@@ -30,6 +37,7 @@ _SPACE = chr(_BYTE_CHARACTERS[0x20])
 _PROBES = ["word", "Word.", "école,", "Straße", "ÑANDÚ", "x", "thing."]
 
 _WORD_START_SPACE = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
 
 
 def read_tokenizer(path: str) -> str:
@@ -159,10 +167,102 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return packed.tobytes()
 
 
+PIECES_TOGETHER = 5_000
+"""Distinct pieces that go through the library as one text; it bounds memory, not results."""
+
+
+_STOPS = ".,:;!?#$&"
+_STOPPED = f"(?s)^(?P<word>.*[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])(?P<stops>[{_STOPS}]+)$"
+
+
+def _picked(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The ids of the pieces that ``codes`` number, one after the other."""
+    n = sizes[codes]
+    places = np.repeat(starts[codes] - np.cumsum(n) + n, n)
+    places += np.arange(len(places))
+    return ids[places]
+
+
+class JointEncoder:
+    """Packed ids of whole texts for vocabularies that keep white space.
+
+    Each distinct word of the given texts is encoded once, whatever stops follow it, so many texts at a time take less work than few.
+    """
+
+    def __init__(self, encoder: PieceEncoder):
+        self.whole = encoder._whole
+        vocabulary = encoder.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids whose token starts with a space
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
+        added = encoder.tokenizer.get_added_tokens_decoder().values()
+        self.parts_stops = encoder.by_model and not any(set(_STOPS) & set(t.content) for t in added)
+
+    def _after_spaces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, each after a space, and how many each has."""
+        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, int)]
+        for at in range(0, len(pieces), PIECES_TOGETHER):
+            texts = pieces.slice(at, PIECES_TOGETHER).to_numpy(zero_copy_only=False).tolist()
+            found = np.array(self.whole([" " + " ".join(texts)])[0], "<u4")
+            starts = np.flatnonzero(self.opens[found])
+            n = np.diff(starts, append=len(found))
+            if len(starts) != len(texts):
+                apart = self.whole([" " + t for t in texts])
+                found, n = np.array([*chain.from_iterable(apart)], "<u4"), np.array([*map(len, apart)])
+            ids.append(found)
+            sizes.append(n)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encoded(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_after_spaces``, with words and the stops behind them encoded apart."""
+        if not self.parts_stops:
+            return self._after_spaces(pieces)
+        parts = pc.extract_regex(pieces, _STOPPED)
+        words = pc.coalesce(pc.struct_field(parts, "word"), pieces).dictionary_encode()
+        stops = pc.struct_field(parts, "stops").fill_null("").dictionary_encode()
+        ids, sizes = self._after_spaces(words.dictionary)
+        ends = self.whole(stops.dictionary.to_pylist())
+        ids = np.concatenate([ids, np.array([*chain.from_iterable(ends)], "<u4")])
+        sizes = np.concatenate([sizes, np.array([*map(len, ends)], int)])
+        codes = np.stack([words.indices.to_numpy(), stops.indices.to_numpy() + len(words.dictionary)], 1)
+        return _picked(ids, np.cumsum(sizes) - sizes, sizes, codes.ravel()), sizes[codes].sum(1)
+
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
+        # Where white space follows a space, that space belongs to a longer run and is no cut.
+        uneven = [i for i, t in enumerate(texts) if _OTHER_SPACE.search(t)]
+        even = sorted(set(range(len(texts))).difference(uneven))
+        cut = pc.split_pattern(pa.array([texts[i] for i in even], pa.large_string()), " ")
+        others = [_WORD_START_SPACE.split(texts[i]) for i in uneven]
+        bounds = np.cumsum([0, *np.diff(cut.offsets.to_numpy()), *map(len, others)])
+        pieces = cut.flatten()
+        del cut  # this and what follows is as large as the texts
+        if others:
+            pieces = pa.concat_arrays([pieces, pa.array(chain.from_iterable(others), pa.large_string())])
+
+        follows = np.ones(len(pieces), bool)
+        follows[bounds[:-1]] = False  # the first piece of a text follows no space
+        firsts = self.whole(pieces.filter(pa.array(~follows)).to_pylist())
+        pieces = pieces.filter(pa.array(follows))
+        coded = pieces.dictionary_encode()
+        bounds -= np.arange(len(bounds))
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary
+        del pieces, coded
+        ids, sizes = self._encoded(distinct)
+        starts = np.cumsum(sizes) - sizes
+
+        out = [b""] * len(texts)
+        for k, i in enumerate(chain(even, uneven)):
+            out[i] = pack_ids(firsts[k]) + _picked(ids, starts, sizes, codes[bounds[k] : bounds[k + 1]]).tobytes()
+        return out
+
+
 def id_encoder(tokenizer_json: str) -> Callable[[Sequence[str]], list[bytes]]:
     """This worker's function from texts to their packed ids."""
-    encoder = worker_memo("ids", hash(tokenizer_json), lambda: PieceEncoder(tokenizer_json, pack_ids))
-    return lambda texts: [b"".join(parts) for parts in encoder(texts)]
+
+    def build():
+        encoder = PieceEncoder(tokenizer_json, pack_ids)
+        return JointEncoder(encoder) if encoder.keeps_space else lambda texts: [b"".join(parts) for parts in encoder(texts)]
+
+    return worker_memo("ids", hash(tokenizer_json), build)
 
 
 SLICE = 256
@@ -174,3 +274,18 @@ def text_slices(batch, size: int = SLICE):
     for at in range(0, batch.num_rows, size):
         part = batch.slice(at, size)
         yield part.column(0), [t or "" for t in part.column(1).to_pylist()]
+
+
+TOGETHER_BYTES = 8 << 20
+"""Most bytes of text encoded together where that saves work, but for a single longer text."""
+
+
+def sized_slices(batch, most: int = TOGETHER_BYTES):
+    """Like ``text_slices``, with as many texts to a slice as ``most`` bytes hold."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        size = max(1, int(np.searchsorted(ends, before + most, "right")) - at)
+        yield from text_slices(batch.slice(at, size), size)
+        at += size

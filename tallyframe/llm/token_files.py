@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm import simple8b
-from tallyframe.llm.encoding import id_encoder, text_slices
+from tallyframe.llm.encoding import id_encoder, sized_slices
 
 BLOCK_VALUES = 65_536
 """Token ids after which a block ends; a document is never split over blocks."""
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row[:4], kinds[:4], strict=True)] + [pa.ListArray.from_arrays([0, len(row[4])], row[4]), pa.array([offsets.tolist()], kinds[5]), *(pa.array([x], pa.binary()) for x in row[6:])], columns)
 
         for batch in batches:
-            for found, slice_texts in text_slices(batch):
+            for found, slice_texts in sized_slices(batch):
                 coded, since = encode(slice_texts), 0
                 for i, x in enumerate(coded):
                     texts.append(x + end)

@@ -6,13 +6,14 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyframe.llm import packing, simple8b, token_counts, token_files
-from tallyframe.llm.encoding import PieceEncoder, id_encoder, pack_ids, read_tokenizer
+from tallyframe.llm.encoding import PieceEncoder, id_encoder, pack_ids, read_tokenizer, sized_slices
 from tallyframe.session import scratch_dir
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -152,3 +153,22 @@ def test_words_around_a_line_end_are_remembered_apart():
     for text in ("One two.\nThree\n\nfour \n 's", "a\n<|endoftext|>\nb"):
         assert sum(encoder([text])[0], []) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert {"two.", "three", "four"} <= encoder.cache.keys()
+
+
+def test_distinct_words_of_many_texts_are_encoded_once_and_together():
+    encode = id_encoder(load("byte_bpe_50k.json"))
+    whole, given_texts = encode.whole, []
+    encode.whole = lambda texts: given_texts.extend(texts) or whole(texts)
+    texts = ["One two. three", "Four two, three", "Five  two six!?\n"]
+    try:
+        found = encode(texts)
+    finally:
+        encode.whole = whole
+    assert found == [pack_ids(ids) for ids in whole(texts)]
+    assert sum(t.count("two") for t in given_texts) == 1
+
+
+def test_slices_hold_texts_up_to_a_size():
+    texts = ["é", None, "abc", "long text", "", "d"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], ["id", "text"]).slice(1)
+    assert [(ids.to_pylist(), held) for ids, held in sized_slices(batch, 4)] == [([1, 2], ["", "abc"]), ([3], ["long text"]), ([4, 5], ["", "d"])]
